@@ -10,10 +10,23 @@ from __future__ import annotations
 from importlib import resources
 
 
+# Streaming jobs whose final table equals a batch query's result.
+SAME_RESULT_AS = {
+    "stream_score_events": "score_events",
+    "stream_suspicious_records": "suspicious_records",
+    "stream_brute_force_days": "brute_force_days",
+    "stream_share_copy_cascades": "share_copy_cascades",
+    "stream_department_summary": "department_summary",
+}
+
+
 def reference_sql() -> dict[str, str]:
-    """``{query name: SQL text}`` for every bundled ``.sql`` file."""
+    """``{query name: SQL text}`` for every bundled ``.sql`` file and its streaming twin."""
     out = {}
     for item in resources.files(__name__).iterdir():
         if item.name.endswith(".sql"):
             out[item.name[:-4]] = item.read_text(encoding="utf-8")
+    for stream, batch in SAME_RESULT_AS.items():
+        if batch in out:
+            out[stream] = out[batch]
     return dict(sorted(out.items()))

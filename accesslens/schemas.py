@@ -117,3 +117,13 @@ OUTPUT_SCHEMAS = {
     "monthly_trend": MONTHLY_TREND,
     "department_summary": DEPARTMENT_SUMMARY,
 }
+
+# CSV options that keep values exactly as stored: blanks around values are
+# data, and timestamps are written and read as wall-clock text.
+CSV_OPTIONS = {
+    "header": True,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "dateFormat": "yyyy-MM-dd",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}

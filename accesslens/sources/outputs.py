@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from accesslens import schemas
+from accesslens.schemas import CSV_OPTIONS
 
 MANIFEST = "_manifest"
 
@@ -51,7 +52,7 @@ def write_outputs(tables: dict[str, DataFrame], folder: str, fmt: str = "parquet
         if partition_by and partition_by.get(name):
             writer = writer.partitionBy(*partition_by[name])
         if fmt == "csv":
-            writer = writer.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+            writer = writer.options(**CSV_OPTIONS)
         writer.format(fmt).save(os.path.join(folder, name))
         counts[name] = int(obs.get["rows"])
     _write_manifest(spark, folder, {"run_id": run_id, "complete": True, "format": fmt,
@@ -74,7 +75,7 @@ def load_outputs(spark: SparkSession, folder: str, employees: DataFrame | None =
         schema: T.StructType = schemas.OUTPUT_SCHEMAS[name]
         reader = spark.read.schema(schema).format(fmt)
         if fmt == "csv":
-            reader = reader.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+            reader = reader.options(**CSV_OPTIONS)
         out[name] = reader.load(os.path.join(folder, name)).select(*schema.fieldNames())
     if employees is not None:
         out["employees"] = employees

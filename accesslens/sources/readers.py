@@ -14,16 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from accesslens import schemas
+from accesslens.schemas import CSV_OPTIONS
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str | None) -> DataFrame:
     fmt = fmt or ("csv" if path.rstrip("/").lower().endswith(".csv") else "parquet")
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        return (reader.option("header", True)
-                .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-                .option("dateFormat", "yyyy-MM-dd")
-                .csv(path))
+        return reader.options(**CSV_OPTIONS).csv(path)
     return reader.format(fmt).load(path)
 
 

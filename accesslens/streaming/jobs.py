@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from accesslens import schemas
+from accesslens.schemas import CSV_OPTIONS
 from accesslens.config import DEFAULT_CONFIG, RiskConfig
 from accesslens.functions.calendar import utc_event_time
 from accesslens.functions.numeric import count_where
@@ -52,7 +53,7 @@ def read_event_stream(spark: SparkSession, folder: str, fmt: str = "parquet",
     if settings.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", settings.max_files_per_trigger)
     if fmt == "csv":
-        reader = reader.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        reader = reader.options(**CSV_OPTIONS)
     return reader.load(folder)
 
 

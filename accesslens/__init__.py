@@ -8,4 +8,8 @@ composable ``DataFrame -> DataFrame`` functions on top of those tables.
 
 from accesslens.config import RiskConfig, DEFAULT_CONFIG
 
-__all__ = ["RiskConfig", "DEFAULT_CONFIG"]
+# Part of the key of written scoring runs (``plans.store``): a release that
+# changes how scores are computed must change it.
+__version__ = "0.2.0"
+
+__all__ = ["RiskConfig", "DEFAULT_CONFIG", "__version__"]

@@ -4,9 +4,15 @@ A data set folder holds ``employees``, ``access_logs``, ``resource_types``
 and ``access_policy`` as ``<name>.parquet``. Every job takes
 ``(spark, data_dir)``, reads the tables with their declared schemas, keeps
 distinct log rows and one row per employee, and calls the DataFrame
-operator of the same name. Jobs that write (the scoring run, the query
-library, the streaming jobs) place their files under the shared folder the
-session names in ``spark.checkpoint.dir``.
+operator of the same name.
+
+The steps of the scoring run (scoring, profiles, the forest, enrichment,
+the summaries and the writes) compute from the raw log every time. Queries
+over the run's results (reports, investigations, dashboard data) read the
+run as written for the current version of the input (see
+``plans.store``), so the pipeline runs once per input version rather than
+once per query. Written files go under the shared folder the session names
+in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -24,6 +30,7 @@ from accesslens.plans import dashboards as V
 from accesslens.plans import investigations as Q
 from accesslens.plans import pipeline as P
 from accesslens.plans.library import refresh_dashboard, run_query_library
+from accesslens.plans.store import StoredRun, stored_run
 from accesslens.sources import outputs
 from accesslens.sources.readers import AccessTables
 from accesslens.streaming import jobs as S
@@ -54,6 +61,13 @@ def _run(t: AccessTables) -> P.ScoringRun:
     return P.run_scoring(t.employees, t.access_logs)
 
 
+def _stored(spark: SparkSession, data_dir: str) -> StoredRun:
+    """The written scoring run of this data set's current version (run first if missing)."""
+    t = _tables(spark, data_dir)
+    paths = [os.path.join(data_dir, f"{name}.parquet") for name in ("employees", "access_logs")]
+    return stored_run(t, shared_folder(spark, "store", data_dir), input_paths=paths)
+
+
 # Sources and preparation ------------------------------------------------------
 
 def read_employees(spark, data_dir):
@@ -112,13 +126,9 @@ def write_outputs(spark, data_dir):
 
 
 def load_outputs(spark, data_dir):
-    """Load the latest complete outputs (writing them first if there are none)."""
-    t = _tables(spark, data_dir)
-    folder = shared_folder(spark, "outputs", data_dir)
-    manifest = outputs.read_manifest(spark, folder)
-    if not manifest or not manifest.get("complete"):
-        P.risk_scoring_run(t.employees, t.access_logs, folder)
-    loaded = outputs.load_outputs(spark, folder, employees=t.roster())
+    """Load the roster and the outputs of the current input version (written first if missing)."""
+    loaded = outputs.load_outputs(spark, os.path.join(_stored(spark, data_dir).folder, "outputs"),
+                                  employees=_tables(spark, data_dir).roster())
     parts = [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
                     F.lit(len(df.columns)).alias("column_count")) for name, df in loaded.items()]
     out = parts[0]
@@ -141,186 +151,182 @@ def department_summary(spark, data_dir):
 
 
 def risk_level_counts(spark, data_dir):
-    return P.risk_level_counts(_run(_tables(spark, data_dir)).risk_scores)
+    return P.risk_level_counts(_stored(spark, data_dir).risk_scores)
 
 
 def riskiest_employees(spark, data_dir):
-    return P.riskiest_employees(_run(_tables(spark, data_dir)).risk_scores)
+    return P.riskiest_employees(_stored(spark, data_dir).risk_scores)
 
 
 # Investigation queries ------------------------------------------------------------
 
 def executive_summary(spark, data_dir):
-    t = _tables(spark, data_dir)
-    return Q.executive_summary(_scored(t), t.roster())
+    r = _stored(spark, data_dir)
+    return Q.executive_summary(r.scored, r.roster)
 
 
 def risk_distribution(spark, data_dir):
-    return Q.risk_distribution(_run(_tables(spark, data_dir)).risk_scores)
+    return Q.risk_distribution(_stored(spark, data_dir).risk_scores)
 
 
 def daily_trend(spark, data_dir):
-    return Q.daily_trend(_scored(_tables(spark, data_dir)))
+    return Q.daily_trend(_stored(spark, data_dir).scored)
 
 
 def top_risk_employees(spark, data_dir):
-    return Q.top_risk_employees(_run(_tables(spark, data_dir)).risk_scores)
+    return Q.top_risk_employees(_stored(spark, data_dir).risk_scores)
 
 
 def anomalous_employees(spark, data_dir):
-    return Q.anomalous_employees(_run(_tables(spark, data_dir)).risk_scores)
+    return Q.anomalous_employees(_stored(spark, data_dir).risk_scores)
 
 
 def department_deviation(spark, data_dir):
-    return Q.department_deviation(_run(_tables(spark, data_dir)).risk_scores)
+    return Q.department_deviation(_stored(spark, data_dir).risk_scores)
 
 
 def departing_risk(spark, data_dir):
-    return Q.departing_risk(_run(_tables(spark, data_dir)).risk_scores)
+    return Q.departing_risk(_stored(spark, data_dir).risk_scores)
 
 
 def after_hours_by_department(spark, data_dir):
-    return Q.after_hours_by_department(_scored(_tables(spark, data_dir)))
+    return Q.after_hours_by_department(_stored(spark, data_dir).scored)
 
 
 def hourly_heatmap(spark, data_dir):
-    return Q.hourly_heatmap(_scored(_tables(spark, data_dir)))
+    return Q.hourly_heatmap(_stored(spark, data_dir).scored)
 
 
 def suspicious_locations(spark, data_dir):
-    t = _tables(spark, data_dir)
-    return Q.suspicious_locations(_scored(t), t.roster())
+    r = _stored(spark, data_dir)
+    return Q.suspicious_locations(r.scored, r.roster)
 
 
 def weekend_activity(spark, data_dir):
-    t = _tables(spark, data_dir)
-    return Q.weekend_activity(_scored(t), t.roster())
+    r = _stored(spark, data_dir)
+    return Q.weekend_activity(r.scored, r.roster)
 
 
 def top_downloaders(spark, data_dir):
-    t = _tables(spark, data_dir)
-    return Q.top_downloaders(_scored(t), t.roster())
+    r = _stored(spark, data_dir)
+    return Q.top_downloaders(r.scored, r.roster)
 
 
 def large_downloads(spark, data_dir):
-    t = _tables(spark, data_dir)
-    return Q.large_downloads(_scored(t), t.roster())
+    r = _stored(spark, data_dir)
+    return Q.large_downloads(r.scored, r.roster)
 
 
 def share_copy_cascades(spark, data_dir):
-    t = _tables(spark, data_dir)
-    return Q.share_copy_cascades(_scored(t), t.roster())
+    r = _stored(spark, data_dir)
+    return Q.share_copy_cascades(r.scored, r.roster)
 
 
 def confidential_access_log(spark, data_dir):
-    t = _tables(spark, data_dir)
-    run = _run(t)
+    run = _stored(spark, data_dir)
     return Q.confidential_access_log(run.scored, run.roster, run.accounts)
 
 
 def cross_department_access(spark, data_dir):
-    t = _tables(spark, data_dir)
-    return Q.cross_department_access(_scored(t), t.roster(), t.access_policy)
+    r = _stored(spark, data_dir)
+    return Q.cross_department_access(r.scored, r.roster, _tables(spark, data_dir).access_policy)
 
 
 def repeated_failures(spark, data_dir):
-    t = _tables(spark, data_dir)
-    return Q.repeated_failures(_scored(t), t.roster())
+    r = _stored(spark, data_dir)
+    return Q.repeated_failures(r.scored, r.roster)
 
 
 def brute_force_days(spark, data_dir):
-    return Q.brute_force_days(_scored(_tables(spark, data_dir)))
+    return Q.brute_force_days(_stored(spark, data_dir).scored)
 
 
 def department_leaderboard(spark, data_dir):
-    return Q.department_leaderboard(_scored(_tables(spark, data_dir)))
+    return Q.department_leaderboard(_stored(spark, data_dir).scored)
 
 
 def monthly_escalation(spark, data_dir):
-    return Q.monthly_escalation(_scored(_tables(spark, data_dir)))
+    return Q.monthly_escalation(_stored(spark, data_dir).scored)
 
 
 def weekly_change(spark, data_dir):
-    return Q.weekly_change(_scored(_tables(spark, data_dir)))
+    return Q.weekly_change(_stored(spark, data_dir).scored)
 
 
 def audit_trail(spark, data_dir):
-    run = _run(_tables(spark, data_dir))
+    run = _stored(spark, data_dir)
     return Q.audit_trail(run.scored, run.accounts, AUDITED_EMPLOYEE)
 
 
 def peer_comparison(spark, data_dir):
-    return Q.peer_comparison(_run(_tables(spark, data_dir)).risk_scores)
+    return Q.peer_comparison(_stored(spark, data_dir).risk_scores)
 
 
 def exfiltration_events(spark, data_dir):
-    t = _tables(spark, data_dir)
-    return Q.exfiltration_events(_scored(t), t.roster())
+    r = _stored(spark, data_dir)
+    return Q.exfiltration_events(r.scored, r.roster)
 
 
 def delete_activity(spark, data_dir):
-    t = _tables(spark, data_dir)
-    return Q.delete_activity(_scored(t), t.roster())
+    r = _stored(spark, data_dir)
+    return Q.delete_activity(r.scored, r.roster)
 
 
 def query_library_run(spark, data_dir):
     """Every investigation query over the written outputs; one result folder per query."""
     t = _tables(spark, data_dir)
-    folder = shared_folder(spark, "outputs", data_dir)
-    manifest = outputs.read_manifest(spark, folder)
-    if not manifest or not manifest.get("complete"):
-        P.risk_scoring_run(t.employees, t.access_logs, folder)
-    loaded = outputs.load_outputs(spark, folder, employees=t.roster())
+    loaded = dict(_stored(spark, data_dir).outputs)
+    loaded["employees"] = t.roster()
     return run_query_library(loaded, t.access_policy, shared_folder(spark, "query_library", data_dir))
 
 
 # Dashboard -------------------------------------------------------------------
 
 def event_measures(spark, data_dir):
-    return V.event_measures(_scored(_tables(spark, data_dir)))
+    return V.event_measures(_stored(spark, data_dir).scored)
 
 
 def employee_measures(spark, data_dir):
-    return V.employee_measures(_run(_tables(spark, data_dir)).risk_scores)
+    return V.employee_measures(_stored(spark, data_dir).risk_scores)
 
 
 def slice_access_logs(spark, data_dir):
-    t = _tables(spark, data_dir)
-    return V.slice_access_logs(t.events(), t.roster(), **SLICE)
+    r = _stored(spark, data_dir)
+    return V.slice_access_logs(r.events(), r.roster, **SLICE)
 
 
 def event_breakdown(spark, data_dir):
-    return V.event_breakdown(_tables(spark, data_dir).events())
+    return V.event_breakdown(_stored(spark, data_dir).events())
 
 
 def suspicious_records(spark, data_dir):
-    t = _tables(spark, data_dir)
-    return V.suspicious_records(_scored(t), t.roster())
+    r = _stored(spark, data_dir)
+    return V.suspicious_records(r.scored, r.roster)
 
 
 def active_alerts(spark, data_dir):
-    run = _run(_tables(spark, data_dir))
+    run = _stored(spark, data_dir)
     return V.active_alerts(run.scored, run.roster, run.risk_scores)
 
 
 def after_hours_by_employee(spark, data_dir):
-    t = _tables(spark, data_dir)
-    return V.after_hours_by_employee(t.events(), t.roster())
+    r = _stored(spark, data_dir)
+    return V.after_hours_by_employee(r.events(), r.roster)
 
 
 def dataset_overview(spark, data_dir):
-    run = _run(_tables(spark, data_dir))
+    run = _stored(spark, data_dir)
     return V.dataset_overview(run.scored, run.roster, run.accounts)
 
 
 def volume_breaches(spark, data_dir):
-    return V.volume_breaches(_tables(spark, data_dir).events())
+    return V.volume_breaches(_stored(spark, data_dir).events())
 
 
 def dashboard_refresh(spark, data_dir):
     """Every dashboard visual under the default slicers; one row per visual with its row count."""
-    t = _tables(spark, data_dir)
-    return refresh_dashboard(t.employees, t.access_logs, shared_folder(spark, "dashboard", data_dir))
+    run = _stored(spark, data_dir).as_run()
+    return refresh_dashboard(run, shared_folder(spark, "dashboard", data_dir))
 
 
 # Streaming ---------------------------------------------------------------------

@@ -1,10 +1,10 @@
 """Isolation forest (Liu, Ting and Zhou, ICDM 2008) trained and applied on Spark.
 
-Every random choice is drawn from ``H(...)``, the first 8 hex digits of the
-MD5 of the ``:``-joined arguments, read as an unsigned integer. Spark's
-``md5`` and Python's ``hashlib`` agree on it, so sampling can run as Spark
-expressions while the tree builder runs in Python workers, and the result
-depends neither on row order nor on partitioning.
+Sampling draws from ``H(...)``, the first 8 hex digits of the MD5 of the
+``:``-joined arguments, read as an unsigned integer. Spark's ``md5`` and
+Python's ``hashlib`` agree on it, so sampling runs as Spark expressions, and
+the tree builder's own draws come from a generator seeded per tree; the
+result depends neither on row order nor on partitioning.
 
 Plan:
 
@@ -14,12 +14,16 @@ Plan:
    with the smallest ``H(seed, tree, id)``: a uniform sample without
    replacement per tree. The cost is bounded by the pool, not by ``n``.
 2. Fit. ``groupBy("tree_id").applyInPandas`` builds each tree on an
-   executor from at most ``psi`` rows. Nodes are numbered as a heap (root 1,
-   children ``2k`` and ``2k + 1``). Among the features that vary within the
-   node, the one with the smallest ``H(seed, tree, node, feature)`` splits it
-   at ``lo + u * (hi - lo)`` with ``u = H(seed, tree, node, "split") / 2^32``;
-   ``x <= split`` goes left. A node becomes a leaf at one row, with no varying
-   feature, or at the depth limit ``ceil(log2(psi))``.
+   executor from at most ``psi`` rows, sorted by employee_id. The samples
+   are hash-partitioned by tree into a fixed number of partitions first, so
+   the Python stage runs on many executors however small the table is.
+   Nodes are numbered as a heap (root 1, children ``2k`` and ``2k + 1``) and
+   built depth first, left child first. Each tree draws from its own NumPy
+   generator seeded with ``(seed, tree)``: a node picks one of the features
+   that vary within it uniformly and splits at ``lo + u * (hi - lo)`` with
+   ``u`` uniform in [0, 1); ``x <= split`` goes left. A node becomes a leaf
+   at one row, with no varying feature, or at the depth limit
+   ``ceil(log2(psi))``.
 3. Score. The node table (at most ``trees * (2^(depth+1) - 1)`` rows) is
    broadcast, and ``mapInPandas`` walks all trees for a batch of accounts at
    once with NumPy: ``h = depth + c(leaf size)``, ``s = 2^(-mean(h) / c(psi))``.
@@ -148,33 +152,40 @@ def forest_scores(model: dict, x: np.ndarray) -> np.ndarray:
 
 def _build_tree(x: np.ndarray, tree_id: int, seed: int, max_depth: int) -> list[tuple]:
     """Nodes ``(tree_id, node_id, feature, threshold, size, is_leaf)`` of one tree."""
+    rng = np.random.default_rng([seed, tree_id])
     nodes = []
     stack = [(1, np.arange(x.shape[0]), 0)]
     while stack:
         node, idx, depth = stack.pop()
-        sub = x[idx]
         if len(idx) <= 1 or depth >= max_depth:
             nodes.append((tree_id, node, -1, 0.0, len(idx), True))
             continue
+        sub = x[idx]
         lo, hi = sub.min(axis=0), sub.max(axis=0)
-        varying = np.nonzero(hi > lo)[0]
+        varying = np.flatnonzero(hi > lo)
         if len(varying) == 0:
             nodes.append((tree_id, node, -1, 0.0, len(idx), True))
             continue
-        f = int(min(varying, key=lambda j: (unit_hash(seed, tree_id, node, int(j)), int(j))))
-        u = unit_hash(seed, tree_id, node, "split") / float(2 ** 32)
-        split = lo[f] + u * (hi[f] - lo[f])
+        f = int(varying[rng.integers(len(varying))])
+        split = lo[f] + rng.random() * (hi[f] - lo[f])
         if not split < hi[f]:
             split = lo[f]
         left = sub[:, f] <= split
         nodes.append((tree_id, node, f, float(split), len(idx), False))
-        stack.append((2 * node, idx[left], depth + 1))
+        # Pushed right first so the left child is built first.
         stack.append((2 * node + 1, idx[~left], depth + 1))
+        stack.append((2 * node, idx[left], depth + 1))
     return nodes
 
 
-def tree_samples(matrix: DataFrame, n: int, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """``(tree_id, employee_id, features...)``: each tree's sample of ``psi`` accounts."""
+def tree_samples(matrix: DataFrame, n: int, cfg: RiskConfig = DEFAULT_CONFIG,
+                 partitions: int | None = None) -> DataFrame:
+    """``(tree_id, employee_id, features...)``: each tree's sample of ``psi`` accounts.
+
+    With ``partitions``, rows are hash-partitioned by tree into that many
+    partitions before the per-tree ranking, and that one shuffle serves the
+    ranking and any later grouping by tree.
+    """
     psi = min(cfg.forest_max_samples, n)
     pool_target = 2 * cfg.forest_trees * psi
     pool = matrix
@@ -182,8 +193,10 @@ def tree_samples(matrix: DataFrame, n: int, cfg: RiskConfig = DEFAULT_CONFIG) ->
         cutoff = int(2 ** 32 * pool_target / n)
         pool = matrix.filter(unit_hash_col(cfg.forest_seed, F.col("employee_id")) < F.lit(cutoff))
     order = Window.partitionBy("tree_id").orderBy("_h", "employee_id")
-    return (pool
-            .withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(cfg.forest_trees - 1))))
+    exploded = pool.withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(cfg.forest_trees - 1))))
+    if partitions:
+        exploded = exploded.repartition(partitions, "tree_id")
+    return (exploded
             .withColumn("_h", unit_hash_col(cfg.forest_seed, F.col("tree_id"), F.col("employee_id")))
             .withColumn("_rank", F.row_number().over(order))
             .filter(F.col("_rank") <= psi)
@@ -212,7 +225,10 @@ def fit_isolation_forest(profiles: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG,
         rows = _build_tree(x, tree_id, seed, max_depth)
         return pd.DataFrame(rows, columns=NODE_SCHEMA.fieldNames())
 
-    return tree_samples(matrix, n, cfg).groupBy("tree_id").applyInPandas(fit, NODE_SCHEMA)
+    # An explicit partition count is kept by adaptive execution, which would
+    # otherwise coalesce the small sample into one or two Python tasks.
+    slots = max(1, min(cfg.forest_trees, matrix.sparkSession.sparkContext.defaultParallelism * 2))
+    return tree_samples(matrix, n, cfg, slots).groupBy("tree_id").applyInPandas(fit, NODE_SCHEMA)
 
 
 def collect_model(nodes: DataFrame, n: int, cfg: RiskConfig = DEFAULT_CONFIG) -> IsolationForestModel:

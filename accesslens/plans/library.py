@@ -71,15 +71,15 @@ def run_query_library(loaded: dict[str, DataFrame], policy: DataFrame, folder: s
     return _write_all(results, folder, "query")
 
 
-def refresh_dashboard(employees: DataFrame, logs: DataFrame, folder: str, departments=None,
+def refresh_dashboard(run: P.ScoringRun, folder: str, departments=None,
                       levels=None, name_contains: str | None = None, start=None, end=None,
                       cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Recompute every dashboard visual for the chosen slicers; returns ``(visual, row_count)``.
 
-    Scores come from the whole population and are never recomputed for a
-    slice; the slicers choose employees, and the date range narrows events.
+    ``run`` is a scoring run, usually as written (``plans.store``). Scores
+    come from the whole population and are never recomputed for a slice;
+    the slicers choose employees, and the date range narrows events.
     """
-    run = P.run_scoring(employees, logs, cfg, materialize_events=True)
     chosen = V.select_employees(run.roster, departments, levels, name_contains, run.risk_scores)
     ids = bounded_broadcast(chosen.select("employee_id"), cfg.max_broadcast_rows)
     events = run.scored.join(ids, "employee_id", "left_semi")

@@ -8,9 +8,11 @@ def plan(df):
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf0001):
+    # The query reads the scored events the scoring run wrote for this input.
     text = plan(jobs.large_downloads(spark, sf0001))
-    scan = [line for line in text.splitlines() if "access_logs.parquet" in line][0]
+    scan = [line for line in text.splitlines() if "FileScan" in line and "download_size_mb" in line][0]
     assert "GreaterThan(download_size_mb,100.0)" in scan
+    assert "session_duration_min" not in scan and "final_risk_score" not in scan
 
 
 def test_roster_scan_reads_only_needed_columns(spark, sf0001):

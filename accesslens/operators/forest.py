@@ -1,10 +1,11 @@
 """Isolation forest (Liu, Ting and Zhou, ICDM 2008) trained and applied on Spark.
 
-Sampling draws from ``H(...)``, the first 8 hex digits of the MD5 of the
-``:``-joined arguments, read as an unsigned integer. Spark's ``md5`` and
-Python's ``hashlib`` agree on it, so sampling runs as Spark expressions, and
-the tree builder's own draws come from a generator seeded per tree; the
-result depends neither on row order nor on partitioning.
+Sampling draws from ``H(...)``, the top 32 bits of Spark's ``xxhash64`` of
+the arguments (integers as 32-bit values, strings as UTF-8), read as an
+unsigned integer. The ``xxhash`` package computes the same value in Python.
+Sampling runs as Spark expressions, and the tree builder's own draws come
+from a generator seeded per tree; the result depends neither on row order
+nor on partitioning.
 
 Plan:
 
@@ -37,12 +38,12 @@ features directly.
 from __future__ import annotations
 
 from dataclasses import dataclass
-import hashlib
 import math
 import sys
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -70,16 +71,22 @@ NODE_SCHEMA = T.StructType([
 
 
 def unit_hash(*parts) -> int:
-    """First 8 hex digits of md5 of the ``:``-joined parts, as an integer."""
-    text = ":".join(str(p) for p in parts)
-    return int(hashlib.md5(text.encode("utf-8")).hexdigest()[:8], 16)
+    """``H(parts)`` in Python: the top 32 bits of Spark's ``xxhash64(parts)``.
+
+    Spark chains the parts, each hashed with the previous result as seed,
+    starting from 42; integers are hashed as 4 little-endian bytes.
+    """
+    h = 42
+    for p in parts:
+        data = int(p).to_bytes(4, "little", signed=True) if isinstance(p, int) else str(p).encode("utf-8")
+        h = xxhash.xxh64(data, seed=h).intdigest()
+    return h >> 32
 
 
 def unit_hash_col(*parts) -> F.Column:
     """Spark expression of :func:`unit_hash`; parts are columns or literals."""
-    cols = [p if isinstance(p, F.Column) else F.lit(str(p)) for p in parts]
-    text = F.concat_ws(":", *[c.cast("string") for c in cols])
-    return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
+    cols = [p if isinstance(p, F.Column) else F.lit(p) for p in parts]
+    return F.shiftrightunsigned(F.xxhash64(*cols), 32)
 
 
 def average_path_length(m):

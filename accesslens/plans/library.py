@@ -2,10 +2,12 @@
 
 Each result is written to its own folder with its row count taken by an
 ``Observation`` during the write; the returned DataFrame lists the results.
+Independent writes run as concurrent Spark jobs.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 import os
 import uuid
 
@@ -19,15 +21,25 @@ from accesslens.plans import investigations as Q
 from accesslens.plans import pipeline as P
 
 
-def _write_all(results: dict[str, DataFrame], folder: str, label: str) -> DataFrame:
+def _write_all(results: dict[str, DataFrame], folder: str, label: str, concurrency: int = 8) -> DataFrame:
+    """Write each result to ``folder/<name>``; the writes are independent Spark jobs.
+
+    Most results are small, so one job at a time would leave most executors
+    idle; up to ``concurrency`` jobs are submitted at once from driver
+    threads and the scheduler shares the executors among them.
+    """
     spark = next(iter(results.values())).sparkSession
-    rows = []
     tag = uuid.uuid4().hex
-    for name, df in results.items():
-        obs = Observation(f"{label}_{tag}_{len(rows)}")
+
+    def write(item: tuple[int, tuple[str, DataFrame]]) -> tuple[str, int]:
+        i, (name, df) = item
+        obs = Observation(f"{label}_{tag}_{i}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
             os.path.join(folder, name.replace("/", "__")))
-        rows.append((name, int(obs.get["rows"])))
+        return name, int(obs.get["rows"])
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        rows = list(pool.map(write, enumerate(results.items())))
     return spark.createDataFrame(rows, f"{label} string, row_count bigint")
 
 

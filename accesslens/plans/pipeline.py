@@ -111,9 +111,16 @@ def run_scoring(employees: DataFrame, logs: DataFrame, cfg: RiskConfig = DEFAULT
 
 
 def output_tables(run: ScoringRun, cfg: RiskConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
+    """The four tables the scoring run writes.
+
+    The enriched log is sorted by account and time within each file (no
+    extra shuffle), so Parquet row-group statistics let reads of one
+    account's events, such as an audit trail, skip most of the table.
+    """
     return {
         "employee_risk_scores": run.risk_scores,
-        "access_logs_enriched": enrich_logs(run.scored, run.accounts, cfg),
+        "access_logs_enriched": enrich_logs(run.scored, run.accounts, cfg)
+        .sortWithinPartitions("employee_id", "timestamp"),
         "monthly_trend": monthly_trend(run.scored, cfg),
         "department_summary": department_summary(run.scored, cfg),
     }

@@ -26,6 +26,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 import hashlib
 import os
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,16 @@ from accesslens.sources.readers import AccessTables
 # version covers changes in how they are computed.
 STORE_VERSION = "1"
 
+# Queries of one application may run from several threads; a lock per run
+# folder lets one of them build the run while the others wait for it.
+_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _lock(folder: str) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _LOCKS.setdefault(folder, threading.Lock())
+
 
 def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str:
     """A short digest of the files under ``paths`` and of ``salt``.
@@ -102,9 +113,10 @@ def stored_run(tables: AccessTables, base: str, cfg: RiskConfig = DEFAULT_CONFIG
     spark = tables.employees.sparkSession
     paths = input_paths or (tables.employees.inputFiles() + tables.access_logs.inputFiles())
     folder = os.path.join(base, input_fingerprint(spark, paths, repr(cfg)))
-    if not _complete(spark, folder):
-        write_run(run_scoring(tables.employees, tables.access_logs, cfg, materialize_events=True),
-                  folder, cfg)
+    with _lock(folder):
+        if not _complete(spark, folder):
+            write_run(run_scoring(tables.employees, tables.access_logs, cfg, materialize_events=True),
+                      folder, cfg)
     roster = tables.roster()
     loaded = outputs.load_outputs(spark, os.path.join(folder, "outputs"), employees=roster,
                                   register=False)

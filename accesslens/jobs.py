@@ -121,8 +121,8 @@ def risk_scoring_run(spark, data_dir):
 
 def write_outputs(spark, data_dir):
     t = _tables(spark, data_dir)
-    run = P.run_scoring(t.employees, t.access_logs, materialize_events=True)
-    return outputs.write_outputs(P.output_tables(run), shared_folder(spark, "outputs", data_dir))
+    return outputs.write_outputs(P.score_pipeline(t.employees, t.access_logs),
+                                 shared_folder(spark, "outputs", data_dir))
 
 
 def load_outputs(spark, data_dir):

@@ -24,11 +24,12 @@ def risk_level(score: Column, cfg: RiskConfig = DEFAULT_CONFIG) -> Column:
     return F.when(score.isNull(), F.lit(None).cast("string")).otherwise(expr.otherwise(F.lit(cfg.lowest_level)))
 
 
+def risk_levels(accounts: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Adds ``risk_level`` from the unrounded composite score."""
+    return accounts.withColumn("risk_level", risk_level(composite_score(cfg), cfg))
+
+
 def blend_scores(accounts: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Adds ``final_risk_score`` (composite, half-to-even to 2 decimals) and
     ``risk_level`` (from the unrounded composite, so a displayed 30.00 can be Low)."""
-    composite = composite_score(cfg)
-    return accounts.withColumns({
-        "final_risk_score": round_half_even(composite, 2),
-        "risk_level": risk_level(composite, cfg),
-    })
+    return risk_levels(accounts.withColumn("final_risk_score", round_half_even(composite_score(cfg), 2)), cfg)

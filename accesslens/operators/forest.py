@@ -309,16 +309,38 @@ def anomaly_scores(profiles: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG,
                                   "is_anomaly": F.lit(None).cast("boolean")})
     model = collect_model(fit_isolation_forest(profiles, cfg, n), n, cfg)
     scored = isolation_scores(profiles, model, cfg, keep).checkpoint(eager=True)
-    s = F.col("isolation_score")
+    return flag_anomalies(rescale_anomaly(scored), cfg, approximate)
+
+
+def rescale_anomaly(scored: DataFrame, col: str = "isolation_score") -> DataFrame:
+    """Adds ``anomaly_score``: ``s`` rescaled to 0-100 against the population.
+
+    ``100 * (1 - (max s - s) / (max s - min s + 1e-9))``, half-to-even to 2
+    decimals; the top account gets 100, and if all tie everyone does. The
+    minimum and maximum come from one global aggregate.
+    """
+    s = F.col(col)
     lo, hi = scored.agg(F.min(s), F.max(s)).first()
+    if lo is None:
+        return scored.withColumn("anomaly_score", F.lit(None).cast("double"))
+    rescaled = F.lit(100.0) * (F.lit(1.0) - (F.lit(hi) - s) / (F.lit(hi - lo) + F.lit(1e-9)))
+    return scored.withColumn("anomaly_score", round_half_even(rescaled, 2))
+
+
+def flag_anomalies(scored: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG, approximate: bool = False,
+                   col: str = "isolation_score") -> DataFrame:
+    """Adds ``is_anomaly``: ``s`` strictly above its ``1 - contamination`` percentile.
+
+    The percentile is exact and linearly interpolated (a bucketed range
+    search, never one task holding every value), or from
+    ``percentile_approx`` when ``approximate``.
+    """
+    s = F.col(col)
     q = 1.0 - cfg.contamination
     if approximate:
         threshold = scored.agg(F.percentile_approx(s, q, cfg.approx_percentile_accuracy)).first()[0]
     else:
-        threshold = exact_percentile(scored, "isolation_score", q,
-                                     final_values=cfg.quantile_final_values)
-    rescaled = F.lit(100.0) * (F.lit(1.0) - (F.lit(hi) - s) / (F.lit(hi - lo) + F.lit(1e-9)))
-    return scored.withColumns({
-        "anomaly_score": round_half_even(rescaled, 2),
-        "is_anomaly": s > F.lit(threshold),
-    })
+        threshold = exact_percentile(scored, col, q, final_values=cfg.quantile_final_values)
+    if threshold is None:
+        return scored.withColumn("is_anomaly", F.lit(None).cast("boolean"))
+    return scored.withColumn("is_anomaly", s > F.lit(threshold))

@@ -48,6 +48,30 @@ def select_employees(roster: DataFrame, departments=None, levels=None, name_cont
     return chosen
 
 
+def apply_slicers(roster: DataFrame, events: DataFrame, risk_scores: DataFrame | None = None,
+                  start: dt.datetime | None = None, end: dt.datetime | None = None, departments=None,
+                  levels=None, name_contains: str | None = None,
+                  cfg: RiskConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """The dashboard's slicers: ``(chosen roster rows, their events, their risk rows)``.
+
+    Department, level and name choose employees, and the choice reaches the
+    events and the risk table through semi joins on the chosen ids (broadcast
+    only when a bounded count proves them small). The time range
+    ``[start, end)`` narrows events only; scores are never recomputed for a
+    slice.
+    """
+    chosen = select_employees(roster, departments, levels, name_contains, risk_scores)
+    ids = bounded_broadcast(chosen.select("employee_id"), cfg.max_broadcast_rows)
+    out = events
+    if start is not None:
+        out = out.filter(F.col("timestamp") >= F.lit(start).cast("timestamp_ntz"))
+    if end is not None:
+        out = out.filter(F.col("timestamp") < F.lit(end).cast("timestamp_ntz"))
+    out = out.join(ids, "employee_id", "left_semi")
+    scores = None if risk_scores is None else risk_scores.join(ids, "employee_id", "left_semi")
+    return chosen, out, scores
+
+
 def slice_access_logs(events: DataFrame, roster: DataFrame, start: dt.datetime | None = None,
                       end: dt.datetime | None = None, departments=None, name_contains: str | None = None,
                       levels=None, risk_scores: DataFrame | None = None,
@@ -57,14 +81,9 @@ def slice_access_logs(events: DataFrame, roster: DataFrame, start: dt.datetime |
     The employee choice flows to the events; the time range narrows events
     only. The chosen ids reach the events through a semi join.
     """
-    chosen = select_employees(roster, departments, levels, name_contains, risk_scores).select("employee_id")
-    out = events
-    if start is not None:
-        out = out.filter(F.col("timestamp") >= F.lit(start).cast("timestamp_ntz"))
-    if end is not None:
-        out = out.filter(F.col("timestamp") < F.lit(end).cast("timestamp_ntz"))
-    return (out.join(bounded_broadcast(chosen, cfg.max_broadcast_rows), "employee_id", "left_semi")
-            .select(*LOG_COLUMNS))
+    _, out, _ = apply_slicers(roster, events, risk_scores, start, end, departments, levels,
+                              name_contains, cfg)
+    return out.select(*LOG_COLUMNS)
 
 
 def event_breakdown(events: DataFrame, dimensions=("location", "action", "sensitivity_level")) -> DataFrame:

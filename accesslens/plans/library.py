@@ -92,14 +92,9 @@ def refresh_dashboard(run: P.ScoringRun, folder: str, departments=None,
     come from the whole population and are never recomputed for a slice;
     the slicers choose employees, and the date range narrows events.
     """
-    chosen = V.select_employees(run.roster, departments, levels, name_contains, run.risk_scores)
+    chosen, events, scores = V.apply_slicers(run.roster, run.scored, run.risk_scores, start, end,
+                                             departments, levels, name_contains, cfg)
     ids = bounded_broadcast(chosen.select("employee_id"), cfg.max_broadcast_rows)
-    events = run.scored.join(ids, "employee_id", "left_semi")
-    if start is not None:
-        events = events.filter(F.col("timestamp") >= F.lit(start).cast("timestamp_ntz"))
-    if end is not None:
-        events = events.filter(F.col("timestamp") < F.lit(end).cast("timestamp_ntz"))
-    scores = run.risk_scores.join(ids, "employee_id", "left_semi")
     accounts = run.accounts.join(ids, "employee_id", "left_semi")
     pages = V.dashboard_pages(events, chosen, scores, accounts, P.monthly_trend(events, cfg),
                               P.department_summary(events, cfg), cfg)

@@ -126,6 +126,16 @@ def output_tables(run: ScoringRun, cfg: RiskConfig = DEFAULT_CONFIG) -> dict[str
     }
 
 
+def score_pipeline(employees: DataFrame, logs: DataFrame,
+                   cfg: RiskConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
+    """The four output tables of a scoring run, not yet written.
+
+    The distinct scored events are checkpointed, so the tables share one
+    distinct-rows shuffle however many of them are written or read.
+    """
+    return output_tables(run_scoring(employees, logs, cfg, materialize_events=True), cfg)
+
+
 def risk_scoring_run(employees: DataFrame, logs: DataFrame, output_dir: str,
                      cfg: RiskConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> tuple[DataFrame, dict]:
     """Run the whole scoring job and write its four tables to ``output_dir``.

@@ -6,12 +6,13 @@ and ``access_policy`` as ``<name>.parquet``. Every job takes
 distinct log rows and one row per employee, and calls the DataFrame
 operator of the same name.
 
-The steps of the scoring run (scoring, profiles, the forest, enrichment,
-the summaries and the writes) compute from the raw log every time. Queries
-over the run's results (reports, investigations, dashboard data) read the
-run as written for the current version of the input (see
-``plans.store``), so the pipeline runs once per input version rather than
-once per query. Written files go under the shared folder the session names
+Event scoring, the profiles, enrichment, the summaries and the writes
+compute from the raw log every time. The model steps (standardising,
+fitting, scoring and calibrating) take the account profiles of the written
+run as their feature table, and queries over the run's results (reports,
+investigations, dashboard data) read the run as written for the current
+version of the input (see ``plans.store``), so the distinct-rows shuffle
+and the forest run once per input version rather than once per query. Written files go under the shared folder the session names
 in ``spark.checkpoint.dir``.
 """
 
@@ -24,13 +25,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.config import DEFAULT_CONFIG
 from accesslens.operators import forest, prepare, profiles
 from accesslens.plans import dashboards as V
 from accesslens.plans import investigations as Q
 from accesslens.plans import pipeline as P
 from accesslens.plans.library import refresh_dashboard, run_query_library
 from accesslens.plans.store import StoredRun, stored_run
+from accesslens.schemas import PROFILE_COLUMNS
 from accesslens.sources import outputs
 from accesslens.sources.readers import AccessTables
 from accesslens.streaming import jobs as S
@@ -94,23 +95,28 @@ def employee_aggregates(spark, data_dir):
     return profiles.employee_aggregates(_scored(_tables(spark, data_dir)))
 
 
+def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account profiles (employee_aggregates) of the written run, read as a feature table."""
+    return _stored(spark, data_dir).accounts.select("employee_id", *PROFILE_COLUMNS)
+
+
 def standardized_features(spark, data_dir):
-    return profiles.standardized_features(profiles.employee_aggregates(_scored(_tables(spark, data_dir))))
+    return profiles.standardized_features(_profiles(spark, data_dir))
 
 
 def fit_isolation_forest(spark, data_dir):
-    prof = profiles.employee_aggregates(_scored(_tables(spark, data_dir))).checkpoint(eager=True)
-    return forest.fit_isolation_forest(prof)
+    return forest.fit_isolation_forest(_profiles(spark, data_dir))
 
 
 def anomaly_scores(spark, data_dir):
-    prof = profiles.employee_aggregates(_scored(_tables(spark, data_dir)))
-    return forest.anomaly_scores(prof).select("employee_id", "anomaly_score", "is_anomaly")
+    prof = _profiles(spark, data_dir)
+    return forest.anomaly_scores(prof, materialize=False).select("employee_id", "anomaly_score", "is_anomaly")
 
 
 def approx_anomaly_flags(spark, data_dir):
-    prof = profiles.employee_aggregates(_scored(_tables(spark, data_dir)))
-    return forest.anomaly_scores(prof, approximate=True).select("employee_id", "isolation_score", "is_anomaly")
+    prof = _profiles(spark, data_dir)
+    return (forest.anomaly_scores(prof, approximate=True, materialize=False)
+            .select("employee_id", "isolation_score", "is_anomaly"))
 
 
 def risk_scoring_run(spark, data_dir):

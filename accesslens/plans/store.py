@@ -10,8 +10,8 @@ An input version is a fingerprint of the input files (path, length and
 modification time of every file, listed by Spark without reading their
 contents) together with the scoring configuration and the library version.
 Changing, adding or removing an input file, or changing a rule weight, names
-another folder, so stale results are never read. A folder counts only once its outputs manifest
-is complete; a stopped run is simply redone.
+another folder, so stale results are never read. A folder counts only once
+its outputs manifest is complete; a stopped run is simply redone.
 
 Layout of ``<base>/<fingerprint>/``:
 

@@ -144,7 +144,10 @@ def load_outputs(spark, data_dir):
 
 
 def enrich_logs(spark, data_dir):
-    run = _run(_tables(spark, data_dir))
+    # The distinct events are read twice (profiles, then the join), so they
+    # are checkpointed rather than shuffled twice.
+    t = _tables(spark, data_dir)
+    run = P.run_scoring(t.employees, t.access_logs, materialize_events=True)
     return P.enrich_logs(run.scored, run.accounts)
 
 

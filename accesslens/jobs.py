@@ -25,6 +25,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accesslens import __version__
 from accesslens.operators import forest, prepare, profiles
 from accesslens.plans import dashboards as V
 from accesslens.plans import investigations as Q
@@ -341,7 +342,9 @@ def dashboard_refresh(spark, data_dir):
 # Streaming ---------------------------------------------------------------------
 
 def _stream_paths(spark, job, data_dir):
-    base = shared_folder(spark, job, data_dir)
+    # A release may change the state layout or the scores, so each library
+    # version keeps its own sink and checkpoint; reruns of one version resume.
+    base = os.path.join(shared_folder(spark, job, data_dir), f"v{__version__}")
     return os.path.join(base, "table"), os.path.join(base, "checkpoint")
 
 

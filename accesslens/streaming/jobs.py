@@ -7,9 +7,10 @@ and re-delivered copies a while after the first. Every job
   watermarks need TIMESTAMP) and sets a watermark of ``allowed_lateness``,
   which must exceed the latest arrival the source promises;
 * drops re-delivered copies with ``dropDuplicatesWithinWatermark`` on
-  ``(log_id, row_hash)``, where ``row_hash`` is SHA-256 of the row as JSON,
-  so a corrected re-send with the same log_id but other values stays a
-  separate event and the state holds two short keys per row, not the row;
+  ``(log_id, row_hash)``, where ``row_hash`` is SHA-256 of the row as JSON
+  (32 bytes), so a corrected re-send with the same log_id but other values
+  stays a separate event and the state holds two short keys per row, not
+  the row;
 * writes through a checkpointed, exactly-once sink, so a restart resumes
   from its checkpoint without losing or repeating output rows.
 
@@ -58,7 +59,8 @@ def read_event_stream(spark: SparkSession, folder: str, fmt: str = "parquet",
 
 
 def row_hash() -> Column:
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in LOG_COLUMNS])), 256)
+    """SHA-256 of the row as JSON, as 32 raw bytes (half the state of its hex form)."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in LOG_COLUMNS])), 256))
 
 
 def distinct_stream(events: DataFrame, settings: StreamSettings = StreamSettings()) -> DataFrame:

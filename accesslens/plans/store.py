@@ -53,6 +53,11 @@ def _lock(folder: str) -> threading.Lock:
         return _LOCKS.setdefault(folder, threading.Lock())
 
 
+# A complete run folder never changes, so once an application has opened it
+# the opened tables are reused; the fingerprint is still taken on every call.
+_OPENED: dict[tuple[str, str], "StoredRun"] = {}
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str:
     """A short digest of the files under ``paths`` and of ``salt``.
 
@@ -113,13 +118,18 @@ def stored_run(tables: AccessTables, base: str, cfg: RiskConfig = DEFAULT_CONFIG
     spark = tables.employees.sparkSession
     paths = input_paths or (tables.employees.inputFiles() + tables.access_logs.inputFiles())
     folder = os.path.join(base, input_fingerprint(spark, paths, repr(cfg)))
+    key = (spark.sparkContext.applicationId, folder)
     with _lock(folder):
+        if key in _OPENED:
+            return _OPENED[key]
         if not _complete(spark, folder):
             write_run(run_scoring(tables.employees, tables.access_logs, cfg, materialize_events=True),
                       folder, cfg)
-    roster = tables.roster()
-    loaded = outputs.load_outputs(spark, os.path.join(folder, "outputs"), employees=roster,
-                                  register=False)
-    scored = loaded["access_logs_enriched"].select(*LOG_COLUMNS, "rule_score")
-    accounts = spark.read.parquet(os.path.join(folder, "account_risk"))
-    return StoredRun(folder, roster, scored, accounts, loaded["employee_risk_scores"], loaded)
+        roster = tables.roster()
+        loaded = outputs.load_outputs(spark, os.path.join(folder, "outputs"), employees=roster,
+                                      register=False)
+        scored = loaded["access_logs_enriched"].select(*LOG_COLUMNS, "rule_score")
+        accounts = spark.read.parquet(os.path.join(folder, "account_risk"))
+        run = StoredRun(folder, roster, scored, accounts, loaded["employee_risk_scores"], loaded)
+        _OPENED[key] = run
+        return run

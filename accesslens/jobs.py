@@ -265,7 +265,7 @@ def weekly_change(spark, data_dir):
 
 def audit_trail(spark, data_dir):
     run = _stored(spark, data_dir)
-    return Q.audit_trail(run.scored, run.accounts, AUDITED_EMPLOYEE)
+    return Q.audit_trail(run.scored, run.risk_scores, AUDITED_EMPLOYEE)
 
 
 def peer_comparison(spark, data_dir):
@@ -326,7 +326,7 @@ def after_hours_by_employee(spark, data_dir):
 
 def dataset_overview(spark, data_dir):
     run = _stored(spark, data_dir)
-    return V.dataset_overview(run.scored, run.roster, run.accounts)
+    return V.dataset_overview(run.scored, run.roster, run.risk_scores)
 
 
 def volume_breaches(spark, data_dir):

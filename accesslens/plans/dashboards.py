@@ -136,16 +136,18 @@ def after_hours_by_employee(events: DataFrame, roster: DataFrame, cfg: RiskConfi
                     F.col("after_hours_pct").cast("double")))
 
 
-def dataset_overview(events: DataFrame, roster: DataFrame, accounts: DataFrame,
+def dataset_overview(events: DataFrame, roster: DataFrame, risk_scores: DataFrame,
                      cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row describing the data set and the foreign events of Critical employees.
 
-    The roster figures are two scalars from one aggregate; the event figures
-    come from one aggregate over the events tagged with the Critical accounts.
+    ``risk_scores`` is the employee risk table, so only roster employees can
+    be Critical. The roster figures are two scalars from one aggregate; the
+    event figures come from one aggregate over the events tagged with the
+    Critical employees.
     """
     people = roster.agg(F.count(F.lit(1)).alias("employees"),
                         F.countDistinct("department").alias("departments")).first()
-    critical = bounded_broadcast(accounts.filter(F.col("risk_level") == "Critical")
+    critical = bounded_broadcast(risk_scores.filter(F.col("risk_level") == "Critical")
                                  .select("employee_id", F.lit(True).alias("_critical")),
                                  cfg.max_broadcast_rows)
     tagged = events.join(critical, "employee_id", "left")

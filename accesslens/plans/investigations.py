@@ -401,8 +401,11 @@ def audit_trail(events: DataFrame, accounts: DataFrame | None, employee_id: str,
                 cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every event of one account, newest first, with the account's risk level.
 
-    The level comes from ``accounts`` (one row for this id, so broadcast),
-    or from enriched events when no account table is given.
+    The level comes from ``accounts``, any table with one row per
+    employee_id and a ``risk_level`` (the employee risk table, or the
+    per-account table when accounts off the roster should keep theirs); its
+    one row for this id is broadcast. Without it, enriched events carry the
+    level themselves.
     """
     trail = events.filter(F.col("employee_id") == F.lit(employee_id))
     if accounts is not None:

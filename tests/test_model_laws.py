@@ -83,3 +83,22 @@ def test_ranked_lists_leave_out_no_higher_score(spark, sf001, risk):
     assert list(ten["employee_id"]) == list(top["employee_id"][:10])
     flagged = jobs.anomalous_employees(spark, sf001).toPandas()
     assert set(flagged["employee_id"]) == set(risk[risk["is_anomaly"].eq(True)]["employee_id"])
+
+
+def test_overview_counts_foreign_events_of_critical_roster_employees(spark, sf001, risk):
+    events = spark.read.parquet(f"{sf001}/access_logs.parquet").distinct()
+    critical = set(risk[risk["risk_level"] == "Critical"]["employee_id"])
+    foreign = events.filter(F.col("location") == "Foreign_IP").select("employee_id").toPandas()
+    row = jobs.dataset_overview(spark, sf001).first()
+    assert row["critical_foreign_ip_events"] == int(foreign["employee_id"].isin(critical).sum())
+    assert row["events"] == events.count()
+    assert row["employees"] == len(risk)
+
+
+def test_audit_trail_is_one_account_newest_first(spark, sf001, risk):
+    trail = jobs.audit_trail(spark, sf001).toPandas()
+    events = spark.read.parquet(f"{sf001}/access_logs.parquet").distinct()
+    assert len(trail) == events.filter(F.col("employee_id") == jobs.AUDITED_EMPLOYEE).count()
+    assert trail["timestamp"].is_monotonic_decreasing
+    level = risk.set_index("employee_id").loc[jobs.AUDITED_EMPLOYEE, "risk_level"]
+    assert set(trail["risk_level"]) == {level}

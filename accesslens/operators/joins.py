@@ -9,15 +9,35 @@ splits the partitions of busy accounts.
 
 from __future__ import annotations
 
+import threading
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Outcomes of bounded counts per DataFrame object and bound. A DataFrame
+# reads the files listed when it was created, so its count does not change;
+# queries that join the same roster object count it once.
+_PROVEN: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
+_PROVEN_GUARD = threading.Lock()
+
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    with _PROVEN_GUARD:
+        known = _PROVEN.get(df, {}).get(max_rows)
+    if known is None:
+        known = df.limit(max_rows + 1).count() <= max_rows
+        with _PROVEN_GUARD:
+            _PROVEN.setdefault(df, {})[max_rows] = known
+    return known
+
 
+def bounded_broadcast(df: DataFrame, max_rows: int, same_rows_as: DataFrame | None = None) -> DataFrame:
+    """``df`` with a broadcast hint when its row count is proven at most ``max_rows``.
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` with a broadcast hint when its row count is proven at most ``max_rows``."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+    ``same_rows_as`` names a table with the same number of rows as ``df``
+    (``df`` being a projection of it); its count is checked, once per table.
+    """
+    basis = df if same_rows_as is None else same_rows_as
+    return F.broadcast(df) if row_count_at_most(basis, max_rows) else df

@@ -49,7 +49,7 @@ def attach_department(logs: DataFrame, roster: DataFrame, cfg: RiskConfig = DEFA
     depts = roster.select("employee_id", F.col("department").alias(f"{prefix}department"))
     if not prefix:
         logs = logs.drop("department")
-    return logs.join(bounded_broadcast(depts, cfg.max_broadcast_rows), "employee_id", "left")
+    return logs.join(bounded_broadcast(depts, cfg.max_broadcast_rows, same_rows_as=roster), "employee_id", "left")
 
 
 def rederive(logs: DataFrame, roster: DataFrame, resource_types: DataFrame,

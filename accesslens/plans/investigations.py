@@ -28,7 +28,7 @@ HC = "Highly Confidential"
 
 
 def _roster_cols(roster: DataFrame, cols, cfg: RiskConfig) -> DataFrame:
-    return bounded_broadcast(roster.select("employee_id", *cols), cfg.max_broadcast_rows)
+    return bounded_broadcast(roster.select("employee_id", *cols), cfg.max_broadcast_rows, same_rows_as=roster)
 
 
 def with_roster(df: DataFrame, roster: DataFrame, cols, cfg: RiskConfig = DEFAULT_CONFIG,
@@ -65,7 +65,7 @@ def executive_summary(events: DataFrame, roster: DataFrame, cfg: RiskConfig = DE
         F.sum("download_size_mb").alias("mb"),
         count_where(F.col("access_failed")).alias("failed"),
         count_where(F.col("is_after_hours")).alias("ah")))
-    ids = bounded_broadcast(roster.select("employee_id"), cfg.max_broadcast_rows)
+    ids = bounded_broadcast(roster.select("employee_id"), cfg.max_broadcast_rows, same_rows_as=roster)
     joined = per_account.join(ids, "employee_id", "left_semi")
     return joined.agg(
         F.count(F.lit(1)).alias("total_employees"),
@@ -281,7 +281,8 @@ def confidential_access_log(events: DataFrame, roster: DataFrame, accounts: Data
            .orderBy(F.desc("rule_score"), F.desc("timestamp"), "log_id", F.desc("download_size_mb"))
            .limit(n))
     if accounts is not None:
-        levels = bounded_broadcast(accounts.select("employee_id", "risk_level"), cfg.max_broadcast_rows)
+        levels = bounded_broadcast(accounts.select("employee_id", "risk_level"), cfg.max_broadcast_rows,
+                                   same_rows_as=accounts)
         top = top.join(levels, "employee_id", "left")
     return (top
             .select("log_id", "timestamp", "employee_id", "full_name", "department", "role",

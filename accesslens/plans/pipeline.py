@@ -45,7 +45,8 @@ def employee_risk_scores(roster_df: DataFrame, accounts: DataFrame,
 
 def enrich_logs(scored: DataFrame, accounts: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every scored event with its account's final score, level and anomaly result."""
-    scores = bounded_broadcast(accounts.select("employee_id", *ENRICHMENT_COLUMNS), cfg.max_broadcast_rows)
+    scores = bounded_broadcast(accounts.select("employee_id", *ENRICHMENT_COLUMNS), cfg.max_broadcast_rows,
+                               same_rows_as=accounts)
     return scored.join(scores, "employee_id", "left").select(*LOG_COLUMNS, "rule_score", *ENRICHMENT_COLUMNS)
 
 

@@ -6,8 +6,8 @@ and ``access_policy`` as ``<name>.parquet``. Every job takes
 distinct log rows and one row per employee, and calls the DataFrame
 operator of the same name.
 
-Event scoring, the profiles, enrichment, the summaries and the writes
-compute from the raw log every time. The model steps (standardising,
+Event scoring, the profiles, enrichment and the writes compute from the
+raw log every time. The model steps (standardising,
 fitting, scoring and calibrating) take the account profiles of the written
 run as their feature table, and queries over the run's results (reports,
 investigations, dashboard data) read the run as written for the current
@@ -153,11 +153,11 @@ def enrich_logs(spark, data_dir):
 
 
 def monthly_trend(spark, data_dir):
-    return P.monthly_trend(_scored(_tables(spark, data_dir)))
+    return P.monthly_trend(_stored(spark, data_dir).scored)
 
 
 def department_summary(spark, data_dir):
-    return P.department_summary(_scored(_tables(spark, data_dir)))
+    return P.department_summary(_stored(spark, data_dir).scored)
 
 
 def risk_level_counts(spark, data_dir):

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +32,14 @@ from accesslens.plans import dashboards as V
 from accesslens.plans import investigations as Q
 from accesslens.plans import pipeline as P
 from accesslens.plans.library import refresh_dashboard, run_query_library
-from accesslens.plans.store import StoredRun, stored_run
+from accesslens.plans.store import StoredRun, rewrite_run, stored_run
 from accesslens.schemas import PROFILE_COLUMNS
 from accesslens.sources import outputs
 from accesslens.sources.readers import AccessTables
 from accesslens.streaming import jobs as S
 
+_log = logging.getLogger(__name__)
+
 AUDITED_EMPLOYEE = "EMP00100007"
 SLICE = dict(start=dt.datetime(2024, 3, 1), end=dt.datetime(2024, 6, 1),
              departments=["Finance", "HR"], name_contains="ka")
@@ -63,11 +66,14 @@ def _run(t: AccessTables) -> P.ScoringRun:
     return P.run_scoring(t.employees, t.access_logs)
 
 
+def _input_paths(data_dir: str) -> list[str]:
+    return [os.path.join(data_dir, f"{name}.parquet") for name in ("employees", "access_logs")]
+
+
 def _stored(spark: SparkSession, data_dir: str) -> StoredRun:
     """The written scoring run of this data set's current version (run first if missing)."""
     t = _tables(spark, data_dir)
-    paths = [os.path.join(data_dir, f"{name}.parquet") for name in ("employees", "access_logs")]
-    return stored_run(t, shared_folder(spark, "store", data_dir), input_paths=paths)
+    return stored_run(t, shared_folder(spark, "store", data_dir), input_paths=_input_paths(data_dir))
 
 
 # Sources and preparation ------------------------------------------------------
@@ -121,9 +127,14 @@ def approx_anomaly_flags(spark, data_dir):
 
 
 def risk_scoring_run(spark, data_dir):
+    """The scheduled scoring run: rewrite the run of the current input version and report on it."""
     t = _tables(spark, data_dir)
-    written, _ = P.risk_scoring_run(t.employees, t.access_logs, shared_folder(spark, "outputs", data_dir))
-    return written
+    run, counts = rewrite_run(t, shared_folder(spark, "store", data_dir), input_paths=_input_paths(data_dir))
+    report = P.run_report(counts, run.risk_scores)
+    for name, rows in report["row_counts"].items():
+        _log.info("risk_scoring_run wrote %d rows to %s", rows, name)
+    _log.info("risk_scoring_run levels %s", report["level_counts"])
+    return run.risk_scores
 
 
 def write_outputs(spark, data_dir):

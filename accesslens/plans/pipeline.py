@@ -137,6 +137,15 @@ def score_pipeline(employees: DataFrame, logs: DataFrame,
     return output_tables(run_scoring(employees, logs, cfg, materialize_events=True), cfg)
 
 
+def run_report(counts: DataFrame, written_risk_scores: DataFrame) -> dict:
+    """The scoring run's report: written row counts, level counts and the top 10."""
+    return {
+        "row_counts": {r["table_name"]: r["row_count"] for r in counts.collect()},
+        "level_counts": [r.asDict() for r in risk_level_counts(written_risk_scores).collect()],
+        "top_10": [r.asDict() for r in riskiest_employees(written_risk_scores, 10).collect()],
+    }
+
+
 def risk_scoring_run(employees: DataFrame, logs: DataFrame, output_dir: str,
                      cfg: RiskConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> tuple[DataFrame, dict]:
     """Run the whole scoring job and write its four tables to ``output_dir``.
@@ -147,9 +156,4 @@ def risk_scoring_run(employees: DataFrame, logs: DataFrame, output_dir: str,
     run = run_scoring(employees, logs, cfg, materialize_events=True)
     counts = write_outputs(output_tables(run, cfg), output_dir, fmt)
     written = load_outputs(run.roster.sparkSession, output_dir, register=False)["employee_risk_scores"]
-    report = {
-        "row_counts": {r["table_name"]: r["row_count"] for r in counts.collect()},
-        "level_counts": [r.asDict() for r in risk_level_counts(written).collect()],
-        "top_10": [r.asDict() for r in riskiest_employees(written, 10).collect()],
-    }
-    return written, report
+    return written, run_report(counts, written)

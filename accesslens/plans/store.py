@@ -102,10 +102,28 @@ def _complete(spark: SparkSession, folder: str) -> bool:
     return bool(manifest and manifest.get("complete"))
 
 
-def write_run(run: ScoringRun, folder: str, cfg: RiskConfig = DEFAULT_CONFIG) -> None:
-    """Write the account table, then the four outputs; the outputs manifest completes the set."""
+def write_run(run: ScoringRun, folder: str, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Write the account table, then the four outputs; the outputs manifest completes the set.
+
+    Returns ``(table_name, row_count)`` of the four outputs.
+    """
     run.accounts.write.mode("overwrite").parquet(os.path.join(folder, "account_risk"))
-    outputs.write_outputs(output_tables(run, cfg), os.path.join(folder, "outputs"))
+    return outputs.write_outputs(output_tables(run, cfg), os.path.join(folder, "outputs"))
+
+
+def _run_folder(tables: AccessTables, base: str, cfg: RiskConfig, input_paths: list[str] | None) -> str:
+    spark = tables.employees.sparkSession
+    paths = input_paths or (tables.employees.inputFiles() + tables.access_logs.inputFiles())
+    return os.path.join(base, input_fingerprint(spark, paths, repr(cfg)))
+
+
+def _open(tables: AccessTables, folder: str) -> "StoredRun":
+    spark = tables.employees.sparkSession
+    roster = tables.roster()
+    loaded = outputs.load_outputs(spark, os.path.join(folder, "outputs"), employees=roster, register=False)
+    scored = loaded["access_logs_enriched"].select(*LOG_COLUMNS, "rule_score")
+    accounts = spark.read.parquet(os.path.join(folder, "account_risk"))
+    return StoredRun(folder, roster, scored, accounts, loaded["employee_risk_scores"], loaded)
 
 
 def stored_run(tables: AccessTables, base: str, cfg: RiskConfig = DEFAULT_CONFIG,
@@ -116,8 +134,7 @@ def stored_run(tables: AccessTables, base: str, cfg: RiskConfig = DEFAULT_CONFIG
     fingerprint of their listing and of ``cfg`` names the run's folder.
     """
     spark = tables.employees.sparkSession
-    paths = input_paths or (tables.employees.inputFiles() + tables.access_logs.inputFiles())
-    folder = os.path.join(base, input_fingerprint(spark, paths, repr(cfg)))
+    folder = _run_folder(tables, base, cfg, input_paths)
     key = (spark.sparkContext.applicationId, folder)
     with _lock(folder):
         if key in _OPENED:
@@ -125,11 +142,25 @@ def stored_run(tables: AccessTables, base: str, cfg: RiskConfig = DEFAULT_CONFIG
         if not _complete(spark, folder):
             write_run(run_scoring(tables.employees, tables.access_logs, cfg, materialize_events=True),
                       folder, cfg)
-        roster = tables.roster()
-        loaded = outputs.load_outputs(spark, os.path.join(folder, "outputs"), employees=roster,
-                                      register=False)
-        scored = loaded["access_logs_enriched"].select(*LOG_COLUMNS, "rule_score")
-        accounts = spark.read.parquet(os.path.join(folder, "account_risk"))
-        run = StoredRun(folder, roster, scored, accounts, loaded["employee_risk_scores"], loaded)
+        run = _open(tables, folder)
         _OPENED[key] = run
         return run
+
+
+def rewrite_run(tables: AccessTables, base: str, cfg: RiskConfig = DEFAULT_CONFIG,
+                input_paths: list[str] | None = None) -> tuple[StoredRun, DataFrame]:
+    """Score the input and write its run under ``base``, replacing any earlier copy.
+
+    This is the scheduled scoring job: it always recomputes, and what it
+    leaves behind is what :func:`stored_run` hands to the result queries.
+    Returns the opened run and the written row counts.
+    """
+    spark = tables.employees.sparkSession
+    folder = _run_folder(tables, base, cfg, input_paths)
+    key = (spark.sparkContext.applicationId, folder)
+    with _lock(folder):
+        counts = write_run(run_scoring(tables.employees, tables.access_logs, cfg, materialize_events=True),
+                           folder, cfg)
+        run = _open(tables, folder)
+        _OPENED[key] = run
+        return run, counts

@@ -4,8 +4,10 @@ import os
 import shutil
 import tempfile
 
+from accesslens import jobs
 from accesslens.plans import pipeline as P
 from accesslens.plans.store import input_fingerprint, stored_run
+from accesslens.sources import outputs
 from accesslens.sources.readers import AccessTables
 
 
@@ -44,3 +46,14 @@ def test_changed_input_gets_a_new_folder(spark, sf0001):
     shutil.copy(os.path.join(data, "employees.parquet"), target)
     os.utime(target, (1_000_000_000, 1_000_000_000))
     assert input_fingerprint(spark, paths) != before
+
+
+def test_scoring_job_rewrites_the_run_that_result_queries_read(spark, sf0001):
+    data = _copy_inputs(sf0001)
+    first = jobs.risk_scoring_run(spark, data).count()
+    folder = jobs._stored(spark, data).folder
+    run_id = outputs.read_manifest(spark, os.path.join(folder, "outputs"))["run_id"]
+    again = jobs.risk_scoring_run(spark, data).count()
+    assert first == again
+    assert jobs._stored(spark, data).folder == folder
+    assert outputs.read_manifest(spark, os.path.join(folder, "outputs"))["run_id"] != run_id

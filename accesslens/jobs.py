@@ -62,10 +62,6 @@ def _scored(t: AccessTables) -> DataFrame:
     return profiles.score_events(t.events())
 
 
-def _run(t: AccessTables) -> P.ScoringRun:
-    return P.run_scoring(t.employees, t.access_logs)
-
-
 def _input_paths(data_dir: str) -> list[str]:
     return [os.path.join(data_dir, f"{name}.parquet") for name in ("employees", "access_logs")]
 

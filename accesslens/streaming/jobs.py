@@ -35,13 +35,22 @@ from accesslens.config import DEFAULT_CONFIG, RiskConfig
 from accesslens.functions.calendar import utc_event_time
 from accesslens.functions.numeric import count_where
 from accesslens.functions.rules import rule_score
+from accesslens.operators.joins import bounded_broadcast
 from accesslens.schemas import LOG_COLUMNS
 
 
 @dataclass(frozen=True)
 class StreamSettings:
+    """``allowed_lateness`` must exceed the latest arrival of an event or a
+    repeat after its event time. ``max_files_per_trigger`` bounds each
+    micro-batch, so a first start over a large backlog proceeds in
+    arrival-ordered steps whose de-duplication state the watermark keeps
+    retiring, instead of one batch holding the whole backlog; ``None``
+    lifts the bound."""
+
     allowed_lateness: str = "14 days"
-    max_files_per_trigger: int | None = None
+    max_files_per_trigger: int | None = 1000
+    max_broadcast_rows: int = DEFAULT_CONFIG.max_broadcast_rows
 
 
 def read_event_stream(spark: SparkSession, folder: str, fmt: str = "parquet",
@@ -116,14 +125,18 @@ def stream_suspicious_records(events: DataFrame, roster: DataFrame, sink: str, c
     """Append an alert per distinct event of a roster employee scoring at least ``min_score``.
 
     Scoring and the filter run before the de-duplication, so the state only
-    holds qualifying events; the roster is a static table joined per batch.
+    holds qualifying events. The roster is a static table joined per batch,
+    broadcast when a bounded count proves it small, since adaptive skew
+    handling does not apply to streams and one account may make a third of
+    the events.
     """
     threshold = cfg.suspicious_record_score if min_score is None else min_score
     hits = (events.withColumn("rule_score", rule_score(cfg))
             .filter(F.col("rule_score") >= threshold))
+    people = roster.select("employee_id", "full_name", F.col("department").alias("roster_department"))
     alerts = (distinct_stream(hits, settings)
-              .join(roster.select("employee_id", "full_name", "department").withColumnRenamed(
-                  "department", "roster_department"), "employee_id", "inner")
+              .join(bounded_broadcast(people, settings.max_broadcast_rows, same_rows_as=roster),
+                    "employee_id", "inner")
               .select("log_id", "employee_id", "full_name", F.col("roster_department").alias("department"),
                       "timestamp", "resource_type", "action", "location", "download_size_mb", "rule_score"))
     _append_to_files(alerts, sink, checkpoint)
@@ -172,7 +185,7 @@ def stream_share_copy_cascades(events: DataFrame, roster: DataFrame, sink: str,
                                min_events: int = 3, settings: StreamSettings = StreamSettings(),
                                cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Days with at least ``min_events`` shares or copies by a roster employee, in one-day windows."""
-    ids = roster.select("employee_id")
+    ids = bounded_broadcast(roster.select("employee_id"), settings.max_broadcast_rows, same_rows_as=roster)
     moves = (events.filter(F.col("action").isin("SHARE", "COPY"))
              .join(ids, "employee_id", "left_semi")
              .withColumn("rule_score", rule_score(cfg)))

@@ -15,9 +15,10 @@ and re-delivered copies a while after the first. Every job
   from its checkpoint without losing or repeating output rows.
 
 Append jobs write to a file sink. Roll-ups run in update mode and write
-each micro-batch's changed rows into a ``batch_id=<n>`` folder, replacing
-that folder if the batch is replayed; :func:`latest_rows` reads the current
-row per key.
+each micro-batch's changed rows into a folder of their own, replacing it if
+the batch is replayed, and fold them into a snapshot every
+``compact_every`` batches; :func:`latest_rows` reads the current row per key
+from the latest snapshot and the changes since.
 """
 
 from __future__ import annotations
@@ -51,6 +52,8 @@ class StreamSettings:
     allowed_lateness: str = "14 days"
     max_files_per_trigger: int | None = 1000
     max_broadcast_rows: int = DEFAULT_CONFIG.max_broadcast_rows
+    # Update-mode tables fold their changes into a snapshot every this many batches.
+    compact_every: int = 100
 
 
 def read_event_stream(spark: SparkSession, folder: str, fmt: str = "parquet",
@@ -87,9 +90,45 @@ def _append_to_files(df: DataFrame, sink: str, checkpoint: str, fmt: str = "parq
     q.stop()
 
 
-def _upsert_batches(df: DataFrame, sink: str, checkpoint: str) -> None:
+def _changes_path(sink: str, epoch: int) -> str:
+    return os.path.join(sink, "changes", f"epoch={epoch}")
+
+
+def _snapshot_path(sink: str, upto: int) -> str:
+    return os.path.join(sink, "snapshots", f"upto={upto}")
+
+
+def _latest_snapshot(spark: SparkSession, sink: str) -> int:
+    """The last batch folded into a snapshot, or -1 when there is none yet."""
+    try:
+        row = spark.read.text(os.path.join(sink, "snapshots", "_latest")).first()
+    except Exception:
+        return -1
+    return int(row[0]) if row else -1
+
+
+def _upsert_batches(df: DataFrame, sink: str, checkpoint: str, keys: list[str], schema: T.StructType,
+                    settings: StreamSettings) -> None:
+    """Run an update-mode query whose changed rows land in ``sink``.
+
+    Batch ``n`` writes its changed rows to ``changes/epoch=<n // k>/batch_id=<n>``
+    (replacing that folder if the batch is replayed). The last batch of each
+    epoch of ``k = compact_every`` batches folds the newest row per key into
+    ``snapshots/upto=<n>`` and then records ``n`` as the latest snapshot, so a
+    read touches one snapshot and at most one epoch of changes however long
+    the stream has run.
+    """
+    spark = df.sparkSession
+    k = max(1, settings.compact_every)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch_id={batch_id}"))
+        batch.write.mode("overwrite").parquet(os.path.join(_changes_path(sink, batch_id // k),
+                                                           f"batch_id={batch_id}"))
+        if (batch_id + 1) % k == 0:
+            folded = latest_rows(spark, sink, keys, schema, settings)
+            folded.write.mode("overwrite").parquet(_snapshot_path(sink, batch_id))
+            marker = spark.createDataFrame([(str(batch_id),)], "value string")
+            marker.coalesce(1).write.mode("overwrite").text(os.path.join(sink, "snapshots", "_latest"))
 
     q = (df.writeStream.outputMode("update").foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint).start())
@@ -97,14 +136,28 @@ def _upsert_batches(df: DataFrame, sink: str, checkpoint: str) -> None:
     q.stop()
 
 
-def latest_rows(spark: SparkSession, sink: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """The newest row per key across the batch folders of an update-mode sink."""
+def latest_rows(spark: SparkSession, sink: str, keys: list[str], schema: T.StructType,
+                settings: StreamSettings = StreamSettings()) -> DataFrame:
+    """The newest row per key of an update-mode sink: its latest snapshot
+    overlaid with the changes written since."""
+    k = max(1, settings.compact_every)
+    upto = _latest_snapshot(spark, sink)
+    parts = []
+    if upto >= 0:
+        parts.append(spark.read.schema(schema).parquet(_snapshot_path(sink, upto))
+                     .withColumn("batch_id", F.lit(upto)))
     try:
-        changes = spark.read.parquet(sink)
+        changes = (spark.read.parquet(_changes_path(sink, (upto + 1) // k))
+                   .filter(F.col("batch_id") > F.lit(upto))
+                   .select(*schema.fieldNames(), F.col("batch_id").cast("int")))
+        parts.append(changes)
     except Exception:
+        pass
+    if not parts:
         return spark.createDataFrame([], schema)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     cols = [c for c in schema.fieldNames() if c not in keys]
-    newest = changes.groupBy(*keys).agg(
+    newest = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch_id")).alias("_row"))
     return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols]).select(*schema.fieldNames())
 
@@ -167,9 +220,10 @@ def stream_brute_force_days(events: DataFrame, sink: str, checkpoint: str, min_f
                  F.size(F.collect_set("ip_address")).cast("bigint").alias("distinct_ips"),
                  F.size(F.collect_set("resource_type")).cast("bigint").alias("distinct_resources"))
             .drop("window"))
-    _upsert_batches(days, sink, checkpoint)
+    keys = ["employee_id", "event_date"]
+    _upsert_batches(days, sink, checkpoint, keys, BRUTE_FORCE_SCHEMA, settings)
     spark = events.sparkSession
-    return (latest_rows(spark, sink, ["employee_id", "event_date"], BRUTE_FORCE_SCHEMA)
+    return (latest_rows(spark, sink, keys, BRUTE_FORCE_SCHEMA, settings)
             .filter(F.col("fail_count") >= min_failures)
             .orderBy(F.desc("fail_count"), F.asc_nulls_last("employee_id"), "event_date"))
 
@@ -196,9 +250,10 @@ def stream_share_copy_cascades(events: DataFrame, roster: DataFrame, sink: str,
                  F.size(F.collect_set("resource_type")).cast("bigint").alias("unique_resources"),
                  F.max("rule_score").alias("max_risk_score"))
             .drop("window"))
-    _upsert_batches(days, sink, checkpoint)
+    keys = ["employee_id", "event_date"]
+    _upsert_batches(days, sink, checkpoint, keys, SHARE_COPY_SCHEMA, settings)
     spark = events.sparkSession
-    current = latest_rows(spark, sink, ["employee_id", "event_date"], SHARE_COPY_SCHEMA) \
+    current = latest_rows(spark, sink, keys, SHARE_COPY_SCHEMA, settings) \
         .filter(F.col("share_copy_events") >= min_events)
     return (current.join(roster.select("employee_id", "full_name", "department"), "employee_id", "inner")
             .select("employee_id", "full_name", "department", "event_date", "share_copy_events", "total_mb",
@@ -228,8 +283,8 @@ def stream_department_summary(events: DataFrame, sink: str, checkpoint: str,
         F.sum("rule_score").cast("bigint").alias("score_sum"),
         count_where(F.col("rule_score") >= cfg.high_risk_event_score).alias("high_risk_events"),
         F.coalesce(F.sum("download_size_mb"), F.lit(0.0)).alias("total_downloads"))
-    _upsert_batches(summary, sink, checkpoint)
-    current = latest_rows(events.sparkSession, sink, ["department"], DEPARTMENT_STATE_SCHEMA)
+    _upsert_batches(summary, sink, checkpoint, ["department"], DEPARTMENT_STATE_SCHEMA, settings)
+    current = latest_rows(events.sparkSession, sink, ["department"], DEPARTMENT_STATE_SCHEMA, settings)
     return (current.withColumn("avg_risk_score", F.col("score_sum") / F.col("total_events"))
             .select("department", "total_events", "avg_risk_score", "high_risk_events", "total_downloads")
             .orderBy("department"))

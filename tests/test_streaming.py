@@ -103,3 +103,24 @@ def test_suspicious_alerts_only_for_roster(spark):
     _deliver(spark, src, "b1", rows)
     out = S.stream_suspicious_records(_stream(spark, src), roster(spark, [{}]), sink, ck).collect()
     assert [r["log_id"] for r in out] == ["X1"]
+
+
+def test_compacted_roll_up_equals_batch(spark):
+    src, sink, ck = _paths("compact")
+    settings = S.StreamSettings(max_files_per_trigger=1, compact_every=2)
+    deliveries = []
+    for day in range(5):
+        start = dt.datetime(2024, 6, 3 + day, 22, 0)
+        rows = [dict(log_id=f"C{day}{i}", timestamp=start + dt.timedelta(minutes=i), **FAIL) for i in range(3)]
+        if day:
+            # A repeat of the previous delivery and one more late failure for its day.
+            rows += [deliveries[-1][0], dict(log_id=f"C{day - 1}9", timestamp=start - dt.timedelta(days=1), **FAIL)]
+        deliveries.append(rows)
+    for i, rows in enumerate(deliveries):
+        _deliver(spark, src, f"b{i}", rows)
+        stream = S.read_event_stream(spark, os.path.join(src, "*"), settings=settings)
+        got = S.stream_brute_force_days(stream, sink, ck, min_failures=1, settings=settings)
+    everything = logs(spark, [r for rows in deliveries for r in rows])
+    batch = Q.brute_force_days(score_events(distinct_events(everything)), min_failures=1)
+    assert sorted(got.collect()) == sorted(batch.collect())
+    assert os.path.isdir(os.path.join(sink, "snapshots"))

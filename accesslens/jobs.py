@@ -35,6 +35,7 @@ from accesslens.plans.library import refresh_dashboard, run_query_library
 from accesslens.plans.store import StoredRun, rewrite_run, stored_run
 from accesslens.schemas import PROFILE_COLUMNS
 from accesslens.sources import outputs
+from accesslens.sources.materialize import checkpoint_folder
 from accesslens.sources.readers import AccessTables
 from accesslens.streaming import jobs as S
 
@@ -47,9 +48,7 @@ SLICE = dict(start=dt.datetime(2024, 3, 1), end=dt.datetime(2024, 6, 1),
 
 def shared_folder(spark: SparkSession, job: str, data_dir: str) -> str:
     """``<spark.checkpoint.dir>/accesslens/<job>/<key of data_dir>``, stable across reruns."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    base = checkpoint_folder(spark)
     key = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
     return os.path.join(base, "accesslens", job, key)
 
@@ -153,7 +152,7 @@ def load_outputs(spark, data_dir):
 
 def enrich_logs(spark, data_dir):
     # The distinct events are read twice (profiles, then the join), so they
-    # are checkpointed rather than shuffled twice.
+    # are written once rather than shuffled twice.
     t = _tables(spark, data_dir)
     run = P.run_scoring(t.employees, t.access_logs, materialize_events=True)
     return P.enrich_logs(run.scored, run.accounts)

@@ -1,8 +1,8 @@
 """The scoring run: score events, profile accounts, find outliers, blend and write.
 
-Stages on Spark: scan, rule score (one native expression), distinct rows,
-partial aggregation per account and a shuffle by employee_id, a checkpoint
-of the account profiles, tree fitting in Python workers, a broadcast model,
+Stages on Spark: scan, rule score (one native expression), distinct rows
+(written once as Parquet when read again), partial aggregation per account
+and a shuffle by employee_id, a checkpoint of the account profiles, tree fitting in Python workers, a broadcast model,
 scoring in Arrow batches, calibration from one aggregate and a bounded
 quantile search, then the joins back onto the roster and the events. Only
 the model and a handful of scalars reach the driver.
@@ -24,6 +24,7 @@ from accesslens.operators.joins import bounded_broadcast
 from accesslens.operators.profiles import employee_aggregates, score_events
 from accesslens.schemas import (ENRICHMENT_COLUMNS, LOG_COLUMNS, PROFILE_COLUMNS,
                                 RISK_SCORE_COLUMNS)
+from accesslens.sources.materialize import materialize
 from accesslens.sources.outputs import load_outputs, write_outputs
 from accesslens.sources.readers import distinct_events, roster
 
@@ -99,14 +100,16 @@ def run_scoring(employees: DataFrame, logs: DataFrame, cfg: RiskConfig = DEFAULT
                 materialize_events: bool = False) -> ScoringRun:
     """Score, profile and model; nothing is written.
 
-    ``materialize_events`` checkpoints the distinct scored events when later
-    steps read them again (enrichment and the two summaries), so the
-    distinct-row shuffle runs once and survives lost executors.
+    ``materialize_events`` writes the distinct scored events as a Parquet
+    table in the shared checkpoint folder when later steps read them again
+    (profiles, enrichment and the two summaries), so the distinct-rows
+    shuffle runs once, survives lost executors, and later reads prune
+    columns.
     """
     roster_df = roster(employees)
     scored = score_events(distinct_events(logs), cfg)
     if materialize_events:
-        scored = scored.checkpoint(eager=True)
+        scored = materialize(scored, "scored_events")
     accounts = account_risk(scored, cfg)
     return ScoringRun(roster_df, scored, accounts, employee_risk_scores(roster_df, accounts, cfg))
 
@@ -131,7 +134,7 @@ def score_pipeline(employees: DataFrame, logs: DataFrame,
                    cfg: RiskConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
     """The four output tables of a scoring run, not yet written.
 
-    The distinct scored events are checkpointed, so the tables share one
+    The distinct scored events are written once, so the tables share one
     distinct-rows shuffle however many of them are written or read.
     """
     return output_tables(run_scoring(employees, logs, cfg, materialize_events=True), cfg)

@@ -10,6 +10,7 @@ rewrites every table and completes the manifest. Row counts come from an
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 import json
 import os
 import uuid
@@ -45,8 +46,9 @@ def write_outputs(tables: dict[str, DataFrame], folder: str, fmt: str = "parquet
     spark = next(iter(tables.values())).sparkSession
     run_id = uuid.uuid4().hex
     _write_manifest(spark, folder, {"run_id": run_id, "complete": False, "format": fmt})
-    counts: dict[str, int] = {}
-    for name, df in tables.items():
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = item
         obs = Observation(f"rows_{name}_{run_id}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
         if partition_by and partition_by.get(name):
@@ -54,7 +56,12 @@ def write_outputs(tables: dict[str, DataFrame], folder: str, fmt: str = "parquet
         if fmt == "csv":
             writer = writer.options(**CSV_OPTIONS)
         writer.format(fmt).save(os.path.join(folder, name))
-        counts[name] = int(obs.get["rows"])
+        return name, int(obs.get["rows"])
+
+    # The tables are independent jobs over shared, already materialised
+    # inputs; submitting them together keeps small ones from idling executors.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        counts = dict(pool.map(write, tables.items()))
     _write_manifest(spark, folder, {"run_id": run_id, "complete": True, "format": fmt,
                                     "row_counts": counts})
     return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")

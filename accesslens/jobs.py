@@ -7,13 +7,13 @@ distinct log rows and one row per employee, and calls the DataFrame
 operator of the same name.
 
 Event scoring, the profiles, enrichment and the writes compute from the
-raw log every time. The model steps (standardising,
-fitting, scoring and calibrating) take the account profiles of the written
-run as their feature table, and queries over the run's results (reports,
-investigations, dashboard data) read the run as written for the current
-version of the input (see ``plans.store``), so the distinct-rows shuffle
-and the forest run once per input version rather than once per query. Written files go under the shared folder the session names
-in ``spark.checkpoint.dir``.
+raw log every time. The model steps (standardising, fitting, scoring and
+calibrating) take the account profiles of the written run as their feature
+table, and queries over the run's results (reports, investigations,
+dashboard data) read the run as written for the current version of the
+input (see ``plans.store``), so the distinct-rows shuffle and the forest
+run once per input version rather than once per query. Written files go
+under the shared folder the session names in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations

@@ -61,7 +61,7 @@ def apply_slicers(roster: DataFrame, events: DataFrame, risk_scores: DataFrame |
     slice.
     """
     chosen = select_employees(roster, departments, levels, name_contains, risk_scores)
-    ids = bounded_broadcast(chosen.select("employee_id"), cfg.max_broadcast_rows)
+    ids = bounded_broadcast(chosen.select("employee_id"), cfg.max_broadcast_rows, same_rows_as=chosen)
     out = events
     if start is not None:
         out = out.filter(F.col("timestamp") >= F.lit(start).cast("timestamp_ntz"))

@@ -94,7 +94,7 @@ def refresh_dashboard(run: P.ScoringRun, folder: str, departments=None,
     """
     chosen, events, scores = V.apply_slicers(run.roster, run.scored, run.risk_scores, start, end,
                                              departments, levels, name_contains, cfg)
-    ids = bounded_broadcast(chosen.select("employee_id"), cfg.max_broadcast_rows)
+    ids = bounded_broadcast(chosen.select("employee_id"), cfg.max_broadcast_rows, same_rows_as=chosen)
     accounts = run.accounts.join(ids, "employee_id", "left_semi")
     pages = V.dashboard_pages(events, chosen, scores, accounts, P.monthly_trend(events, cfg),
                               P.department_summary(events, cfg), cfg)

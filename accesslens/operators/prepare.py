@@ -29,10 +29,16 @@ def add_calendar_fields(logs: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG, prefi
     })
 
 
-def classify_sensitivity(logs: DataFrame, resource_types: DataFrame, prefix: str = "") -> DataFrame:
-    """The catalogue's classification of ``resource_type``; null for any other value."""
+def classify_sensitivity(logs: DataFrame, resource_types: DataFrame, prefix: str = "",
+                         known_flag: str | None = None) -> DataFrame:
+    """The catalogue's classification of ``resource_type``; null for any other value.
+
+    ``known_flag`` names an extra column that is true where the type is in
+    the catalogue and null elsewhere, from the same lookup join.
+    """
+    extra = [F.lit(True).alias(known_flag)] if known_flag else []
     lookup = (resource_types.dropDuplicates(["resource_type"])
-              .select("resource_type", F.col("sensitivity_level").alias(f"{prefix}sensitivity_level")))
+              .select("resource_type", F.col("sensitivity_level").alias(f"{prefix}sensitivity_level"), *extra))
     if not prefix:
         logs = logs.drop("sensitivity_level")
     return logs.join(bounded_broadcast(lookup, _LOOKUP_ROWS), "resource_type", "left")
@@ -44,21 +50,31 @@ def flag_vpn(logs: DataFrame, prefix: str = "") -> DataFrame:
 
 
 def attach_department(logs: DataFrame, roster: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG,
-                      prefix: str = "") -> DataFrame:
-    """The roster department of each event's account; null for unknown or null ids."""
-    depts = roster.select("employee_id", F.col("department").alias(f"{prefix}department"))
+                      prefix: str = "", known_flag: str | None = None) -> DataFrame:
+    """The roster department of each event's account; null for unknown or null ids.
+
+    ``known_flag`` names an extra column that is true where the account is on
+    the roster and null elsewhere, from the same lookup join.
+    """
+    extra = [F.lit(True).alias(known_flag)] if known_flag else []
+    depts = roster.select("employee_id", F.col("department").alias(f"{prefix}department"), *extra)
     if not prefix:
         logs = logs.drop("department")
     return logs.join(bounded_broadcast(depts, cfg.max_broadcast_rows, same_rows_as=roster), "employee_id", "left")
 
 
 def rederive(logs: DataFrame, roster: DataFrame, resource_types: DataFrame,
-             cfg: RiskConfig = DEFAULT_CONFIG, prefix: str = "derived_") -> DataFrame:
-    """Stored columns plus ``<prefix><column>`` for each re-derived column."""
+             cfg: RiskConfig = DEFAULT_CONFIG, prefix: str = "derived_",
+             known_flags: bool = False) -> DataFrame:
+    """Stored columns plus ``<prefix><column>`` for each re-derived column.
+
+    With ``known_flags`` the two lookups also add ``_type_known`` and
+    ``_employee_known`` (true or null), so checks need no further joins.
+    """
     out = add_calendar_fields(logs, cfg, prefix)
-    out = classify_sensitivity(out, resource_types, prefix)
+    out = classify_sensitivity(out, resource_types, prefix, "_type_known" if known_flags else None)
     out = flag_vpn(out, prefix)
-    return attach_department(out, roster, cfg, prefix)
+    return attach_department(out, roster, cfg, prefix, "_employee_known" if known_flags else None)
 
 
 def prepare_access_logs(events: DataFrame, roster: DataFrame, resource_types: DataFrame,
@@ -104,14 +120,9 @@ def contract_violations(employees: DataFrame, logs: DataFrame, resource_types: D
     emp_counts = _keyed_counts(emp_flags, "employee_id", ["null_value", "orphan_manager", "out_of_domain"])
 
     roster_depts = employees.dropDuplicates(["employee_id"]).select("employee_id", "department")
-    known_types = resource_types.select("resource_type").distinct()
-    logs_re = rederive(logs, roster_depts, resource_types, cfg, prefix="derived_")
-    logs_re = logs_re.join(
-        bounded_broadcast(known_types.select("resource_type", F.lit(True).alias("_type_known")),
-                          _LOOKUP_ROWS),
-        "resource_type", "left")
-    logs_re = logs_re.join(
-        ids_b.select("employee_id", F.lit(True).alias("_employee_known")), "employee_id", "left")
+    # One pass over the log: the two lookups of the re-derivation also say
+    # whether the resource type and the account are known.
+    logs_re = rederive(logs, roster_depts, resource_types, cfg, prefix="derived_", known_flags=True)
     mismatch = F.lit(False)
     for c in DERIVED_COLUMNS:
         mismatch = mismatch | ~F.col(c).eqNullSafe(F.col(f"derived_{c}"))

@@ -124,7 +124,8 @@ def _upsert_batches(df: DataFrame, sink: str, checkpoint: str, keys: list[str],
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(_changes_path(sink, batch_id // k),
                                                            f"batch_id={batch_id}"))
-        if (batch_id + 1) % k == 0:
+        # A replayed batch whose snapshot was already recorded leaves it as is.
+        if (batch_id + 1) % k == 0 and _latest_snapshot(spark, sink) < batch_id:
             folded = latest_rows(spark, sink, keys, schema, settings)
             folded.write.mode("overwrite").parquet(_snapshot_path(sink, batch_id))
             marker = spark.createDataFrame([(str(batch_id),)], "value string")

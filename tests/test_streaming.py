@@ -124,3 +124,20 @@ def test_compacted_roll_up_equals_batch(spark):
     batch = Q.brute_force_days(score_events(distinct_events(everything)), min_failures=1)
     assert sorted(got.collect()) == sorted(batch.collect())
     assert os.path.isdir(os.path.join(sink, "snapshots"))
+
+
+def test_replayed_epoch_end_keeps_its_snapshot(spark):
+    src, sink, ck = _paths("replay")
+    settings = S.StreamSettings(max_files_per_trigger=1, compact_every=1)
+    rows = [dict(log_id=f"R{i}", timestamp=T0 + dt.timedelta(seconds=i), **FAIL) for i in range(3)]
+    _deliver(spark, src, "b0", rows)
+    stream = S.read_event_stream(spark, os.path.join(src, "*"), settings=settings)
+    first = S.stream_brute_force_days(stream, sink, ck, min_failures=1, settings=settings).collect()
+    # Forget the last committed batch, as after a stop between its output and its commit.
+    commits = os.path.join(ck, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    again = S.stream_brute_force_days(stream, sink, ck, min_failures=1, settings=settings).collect()
+    assert sorted(again) == sorted(first)

@@ -65,5 +65,10 @@ def exact_percentile(df: DataFrame, col: str, p: float, **kw) -> float | None:
     a = order_statistic(values, "v", k, n=n, lo=lo, hi=hi, **kw)
     if pos == k:
         return a
-    b = order_statistic(values, "v", k + 1, n=n, lo=lo, hi=hi, **kw)
+    # The next order statistic is ``a`` again when more than k + 1 values are
+    # at most ``a``, else the smallest value above it: one aggregate, not a
+    # second search.
+    row = values.agg(F.count_if(F.col("v") <= F.lit(a)).alias("at_most"),
+                     F.min(F.when(F.col("v") > F.lit(a), F.col("v"))).alias("above")).first()
+    b = a if row["at_most"] > k + 1 else float(row["above"])
     return _lerp(a, b, pos - k)

@@ -121,3 +121,10 @@ def test_exact_percentile_matches_numpy(spark, final_values):
     for p in (0.0, 0.08, 0.5, 0.92, 1.0):
         assert exact_percentile(df, "v", p, final_values=final_values) == pytest.approx(np.percentile(v, 100 * p),
                                                                                        rel=1e-15, abs=0)
+
+
+def test_exact_percentile_across_tie_blocks(spark):
+    v = np.array([1.0] * 10 + [2.0] * 10 + [5.0])
+    df = spark.createDataFrame(pd.DataFrame({"v": v}))
+    for p in (0.25, 0.475, 0.5, 0.96, 0.99):
+        assert exact_percentile(df, "v", p, final_values=4) == pytest.approx(np.percentile(v, 100 * p), rel=1e-15)

@@ -24,7 +24,9 @@ def test_roster_scan_reads_only_needed_columns(spark, sf0001):
 
 def test_no_python_or_cartesian_in_queries(spark, sf0001):
     for name in ["department_leaderboard", "suspicious_locations", "cross_department_access",
-                 "repeated_failures", "weekly_change", "event_measures", "validate_inputs"]:
+                 "repeated_failures", "weekly_change", "event_measures", "validate_inputs",
+                 "prepare_access_logs", "dataset_overview", "volume_breaches", "peer_comparison",
+                 "department_deviation", "active_alerts", "slice_access_logs", "executive_summary"]:
         text = plan(getattr(jobs, name)(spark, sf0001))
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text, name
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, name

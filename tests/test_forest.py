@@ -128,3 +128,12 @@ def test_exact_percentile_across_tie_blocks(spark):
     df = spark.createDataFrame(pd.DataFrame({"v": v}))
     for p in (0.25, 0.475, 0.5, 0.96, 0.99):
         assert exact_percentile(df, "v", p, final_values=4) == pytest.approx(np.percentile(v, 100 * p), rel=1e-15)
+
+
+def test_tree_builds_keep_their_own_partitions(spark, planted):
+    x, ids = planted
+    nodes = forest.fit_isolation_forest(profiles_frame(spark, x, ids), RiskConfig(forest_trees=20))
+    plan = nodes._jdf.queryExecution().executedPlan().toString()
+    # A partition count fixed by the operator, which adaptive execution does not coalesce.
+    assert "hashpartitioning(tree_id" in plan and "REPARTITION_BY_NUM" in plan
+    assert nodes.select("tree_id").distinct().count() == 20

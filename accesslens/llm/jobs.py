@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.llm import decontaminate, mixing, quality, sharding, simhash
+from accesslens.llm import decontaminate, lattice, mixing, personal, quality, sharding, simhash, urls
 from accesslens.llm.words import count_words
 
 SHARDS = 24
 GOOD_QUALITY = 0.3
+ALLOWED_URLS = ("org/", "com/fr/")
+BLOCKED_URLS = ("example.org/es/", "example.org/en/1", "com/de/")
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,3 +67,29 @@ def source_mixture(spark, data_dir):
     limits = mixing.mix_thresholds(docs, F.col("size"))
     return mixing.with_repeats(docs, limits).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"))
+
+
+def near_duplicate_embeddings(spark, data_dir):
+    """Each embedding's near duplicates by cosine, and whether it is the one to keep of its group."""
+    groups = lattice.near_duplicate_vectors(_table(spark, data_dir, "embeddings"), cosine=0.9)
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def personal_data_spans(spark, data_dir):
+    """Emails, IP addresses, card and phone numbers of each document; counts and hash are of the plain ones."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", personal.personal_data(F.col("text")).alias("found"))
+    plain = F.filter("found", lambda s: ~s["disguised"])
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind):
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return docs.select("doc_id", *map(number, personal.KINDS), F.sha2(listed(plain), 256).alias("base_sha256"),
+                       listed(F.col("found")).alias("spans"))
+
+
+def url_verdicts(spark, data_dir):
+    """Whether each page's URL is allowed or blocked, by a rule or by its aliases."""
+    return urls.judge_urls(_table(spark, data_dir, "pages"), ALLOWED_URLS, BLOCKED_URLS)

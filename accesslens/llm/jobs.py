@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.llm import decontaminate, lattice, mixing, personal, quality, sharding, simhash, urls
+from accesslens.llm import decontaminate, language_model, lattice, mixing, personal, quality, sharding, simhash, urls
 from accesslens.llm.words import count_words
 
 SHARDS = 24
@@ -93,3 +93,12 @@ def personal_data_spans(spark, data_dir):
 def url_verdicts(spark, data_dir):
     """Whether each page's URL is allowed or blocked, by a rule or by its aliases."""
     return urls.judge_urls(_table(spark, data_dir, "pages"), ALLOWED_URLS, BLOCKED_URLS)
+
+
+def language_model_scores(spark, data_dir):
+    """Log-probability of each document by a model of six sevenths of all documents."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scores = language_model.score_texts(docs, ~held_out)
+    return scores.withColumn("held_out", ~F.col("trained")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")

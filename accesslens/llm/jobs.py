@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.llm import decontaminate, language_model, lattice, mixing, personal, quality, sharding, simhash, urls
+from accesslens.llm import decontaminate, language_model, lattice, mixing, passages, personal, quality, sharding, simhash, urls
 from accesslens.llm.words import count_words
 
 SHARDS = 24
@@ -102,3 +102,8 @@ def language_model_scores(spark, data_dir):
     scores = language_model.score_texts(docs, ~held_out)
     return scores.withColumn("held_out", ~F.col("trained")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def repeated_passages(spark, data_dir):
+    """How much of each document repeats 100-byte passages from earlier in the corpus."""
+    return passages.remove_repeats(_table(spark, data_dir, "documents"), length=100).drop("kept")

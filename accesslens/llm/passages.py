@@ -8,7 +8,7 @@ its full prefix:
 
 1. Sample. Each ``length``-byte window picks the least of its shorter grams
    by a hash, so equal windows pick the same place within them. Consecutive
-   windows with one pick form a block, one per 40 bytes of text or so.
+   windows with one pick form a block, one per 30 bytes of text or so.
 2. Name. A block's name is a hash of its whole content. Sorted by pick and
    name, a block whose name came before is a repeat as a whole.
 3. Merge. Blocks that share a pick but not a name may still hold equal
@@ -34,9 +34,9 @@ from pyspark.sql import functions as F
 from accesslens.sources.materialize import materialize
 
 #: Bytes of a sampled gram; a repeat of fewer bytes never leaves a task.
-_GRAM = 24
-_SEGMENT = 1 << 22
-_RECORDS_PER_TASK = 2_000_000
+_GRAM = 40
+_SEGMENT = 1 << 20
+_RECORDS_AT_ONCE = 500_000
 _RECORD = np.dtype([("pick", "<u8"), ("name", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("windows", "<u4"), ("open", "?")])
 _MARKS = "doc long, start long, past long, settled boolean"
 _STEP = "bucket int, records binary, " + _MARKS
@@ -148,9 +148,9 @@ def _settled_rows(records: np.ndarray, buckets: int, length: int) -> Iterator[pd
             yield marks.assign(bucket=marks["doc"] % buckets, records=None)
     if buckets and len(on):
         bucket = (on["pick"] % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
+        order = np.lexsort((on["start"], on["doc"], bucket))  # in text order, positions pack well
         used, first = np.unique(bucket[order], return_index=True)
-        yield pd.DataFrame({"bucket": used, "records": [x.tobytes() for x in np.split(on[order], first[1:])],
+        yield pd.DataFrame({"bucket": used, "records": [zlib.compress(x.tobytes(), 1) for x in np.split(on[order], first[1:])],
                             "doc": None, "start": None, "past": None, "settled": None})
 
 
@@ -162,7 +162,7 @@ def _spread(make, buckets: int, length: int):
             for row in batch.itertuples(index=False):
                 held.append(make(row))
                 n += len(held[-1])
-                if n > _RECORDS_PER_TASK:
+                if n > _RECORDS_AT_ONCE:
                     yield from _settled_rows(np.concatenate(held), buckets, length)
                     held, n = [], 0
         if n:
@@ -176,7 +176,7 @@ def _gather(length: int):
         held = []
         for batch in batches:
             sent = batch["records"].notna()
-            held += [np.frombuffer(x, _RECORD) for x in batch["records"][sent]]
+            held += [np.frombuffer(zlib.decompress(x), _RECORD) for x in batch["records"][sent]]
             if not sent.all():
                 yield batch.loc[~sent, ["doc", "start", "past", "settled"]]
         if held:
@@ -200,7 +200,7 @@ def _remove(ranges: list[tuple[int, int]], text: bytes) -> tuple[int, int, bytes
 
 
 def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", length: int = 100,
-                   bytes_per_bucket: int = 32_000_000) -> DataFrame:
+                   bytes_per_bucket: int = 8_000_000) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept, kept_sha256) for every document with an id.
 
     ``kept`` is what remains of the UTF-8 text, as bytes; ``n_spans`` counts

@@ -10,6 +10,6 @@ from accesslens.config import RiskConfig, DEFAULT_CONFIG
 
 # Part of the key of written scoring runs (``plans.store``): a release that
 # changes how scores are computed must change it.
-__version__ = "0.4.0"
+__version__ = "0.5.0"
 
 __all__ = ["RiskConfig", "DEFAULT_CONFIG", "__version__"]

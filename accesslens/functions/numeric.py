@@ -24,6 +24,12 @@ def round_half_even(col: Column | str, digits: int = 2) -> Column:
     return F.rint(c * scale) / scale
 
 
+def exact_mean(col: Column | str) -> Column:
+    """Mean over non-null values, summed as decimals so that row order cannot change it."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.try_divide(F.sum(c.cast("decimal(28,10)")).cast("double"), F.count(c))
+
+
 def ratio_or(num: Column, den: Column, fallback: float | None = 0.0) -> Column:
     """``num / den`` as a double; ``fallback`` when the denominator is 0 or null."""
     q = F.try_divide(num.cast("double"), den.cast("double"))

@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +38,6 @@ from accesslens.sources.materialize import checkpoint_folder
 from accesslens.sources.readers import AccessTables
 from accesslens.streaming import jobs as S
 
-_log = logging.getLogger(__name__)
-
 AUDITED_EMPLOYEE = "EMP00100007"
 SLICE = dict(start=dt.datetime(2024, 3, 1), end=dt.datetime(2024, 6, 1),
              departments=["Finance", "HR"], name_contains="ka")
@@ -126,9 +123,7 @@ def risk_scoring_run(spark, data_dir):
     t = _tables(spark, data_dir)
     run, counts = rewrite_run(t, shared_folder(spark, "store", data_dir), input_paths=_input_paths(data_dir))
     report = P.run_report(counts, run.risk_scores)
-    for name, rows in report["row_counts"].items():
-        _log.info("risk_scoring_run wrote %d rows to %s", rows, name)
-    _log.info("risk_scoring_run levels %s", report["level_counts"])
+    print(P.report_text(report))
     return run.risk_scores
 
 
@@ -151,11 +146,8 @@ def load_outputs(spark, data_dir):
 
 
 def enrich_logs(spark, data_dir):
-    # The distinct events are read twice (profiles, then the join), so they
-    # are written once rather than shuffled twice.
-    t = _tables(spark, data_dir)
-    run = P.run_scoring(t.employees, t.access_logs, materialize_events=True)
-    return P.enrich_logs(run.scored, run.accounts)
+    """The enriched log as the scoring run wrote it."""
+    return _stored(spark, data_dir).outputs["access_logs_enriched"]
 
 
 def monthly_trend(spark, data_dir):
@@ -355,7 +347,8 @@ def _stream_paths(spark, job, data_dir):
 
 
 def _stream_source(spark, data_dir):
-    return S.read_event_stream(spark, data_dir, file_glob="access_logs.parquet")
+    # As a pattern, the path may name a single file as well as a folder of files.
+    return S.read_event_stream(spark, os.path.join(data_dir, "access_logs.parque[t]"))
 
 
 def stream_score_events(spark, data_dir):

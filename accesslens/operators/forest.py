@@ -2,18 +2,17 @@
 
 Sampling draws from ``H(...)``, the top 32 bits of Spark's ``xxhash64`` of
 the arguments (integers as 32-bit values, strings as UTF-8), read as an
-unsigned integer. The ``xxhash`` package computes the same value in Python.
+unsigned integer.
 Sampling runs as Spark expressions, and the tree builder's own draws come
 from a generator seeded per tree; the result depends neither on row order
 nor on partitioning.
 
 Plan:
 
-1. Sample. A pool of accounts is kept by ``H(seed, id)`` below a threshold
-   sized for about twice ``trees * psi`` rows (all accounts when there are
-   fewer). Each tree then takes the ``psi = min(max_samples, n)`` pool rows
-   with the smallest ``H(seed, tree, id)``: a uniform sample without
-   replacement per tree. The cost is bounded by the pool, not by ``n``.
+1. Sample. Each tree takes the ``psi = min(max_samples, n)`` accounts with
+   the smallest ``H(seed, tree, id)``: a uniform sample without replacement.
+   Rows far beyond the expected cut never reach the shuffle, so its size is
+   bounded by the forest, not by ``n``.
 2. Fit. ``groupBy("tree_id").applyInPandas`` builds each tree on an
    executor from at most ``psi`` rows, sorted by employee_id. The samples
    are hash-partitioned by tree into a fixed number of partitions first, so
@@ -43,7 +42,6 @@ import sys
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -70,21 +68,8 @@ NODE_SCHEMA = T.StructType([
 ])
 
 
-def unit_hash(*parts) -> int:
-    """``H(parts)`` in Python: the top 32 bits of Spark's ``xxhash64(parts)``.
-
-    Spark chains the parts, each hashed with the previous result as seed,
-    starting from 42; integers are hashed as 4 little-endian bytes.
-    """
-    h = 42
-    for p in parts:
-        data = int(p).to_bytes(4, "little", signed=True) if isinstance(p, int) else str(p).encode("utf-8")
-        h = xxhash.xxh64(data, seed=h).intdigest()
-    return h >> 32
-
-
 def unit_hash_col(*parts) -> F.Column:
-    """Spark expression of :func:`unit_hash`; parts are columns or literals."""
+    """``H(parts)``, the top 32 bits of ``xxhash64(parts)``; parts are columns or literals."""
     cols = [p if isinstance(p, F.Column) else F.lit(p) for p in parts]
     return F.shiftrightunsigned(F.xxhash64(*cols), 32)
 
@@ -194,17 +179,17 @@ def tree_samples(matrix: DataFrame, n: int, cfg: RiskConfig = DEFAULT_CONFIG,
     ranking and any later grouping by tree.
     """
     psi = min(cfg.forest_max_samples, n)
-    pool_target = 2 * cfg.forest_trees * psi
-    pool = matrix
-    if n > pool_target:
-        cutoff = int(2 ** 32 * pool_target / n)
-        pool = matrix.filter(unit_hash_col(cfg.forest_seed, F.col("employee_id")) < F.lit(cutoff))
     order = Window.partitionBy("tree_id").orderBy("_h", "employee_id")
-    exploded = pool.withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(cfg.forest_trees - 1))))
+    # Each tree takes the accounts with its smallest hashes. A cut far above the
+    # expected place of the last one keeps the others out of the shuffle.
+    expected = psi + 12 * math.sqrt(psi)
+    cut = 2 ** 32 if expected >= n else int(2 ** 32 * expected / n)
+    exploded = (matrix.withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(cfg.forest_trees - 1))))
+                .withColumn("_h", unit_hash_col(cfg.forest_seed, F.col("tree_id"), F.col("employee_id")))
+                .filter(F.col("_h") < F.lit(cut)))
     if partitions:
         exploded = exploded.repartition(partitions, "tree_id")
     return (exploded
-            .withColumn("_h", unit_hash_col(cfg.forest_seed, F.col("tree_id"), F.col("employee_id")))
             .withColumn("_rank", F.row_number().over(order))
             .filter(F.col("_rank") <= psi)
             .drop("_h", "_rank"))

@@ -1,8 +1,7 @@
 """Joins against account-level and lookup tables.
 
-A side is broadcast only after a bounded count shows it has at most
-``max_rows`` rows; ``limit(max_rows + 1).count()`` stops reading as soon as
-the bound is passed, so the check itself stays cheap on a large table.
+A side is broadcast only after a count shows it has at most ``max_rows``
+rows. The count reads no columns and sends one number per task.
 Beyond the bound the join shuffles on its key, and adaptive execution
 splits the partitions of busy accounts.
 """
@@ -15,7 +14,7 @@ import weakref
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Outcomes of bounded counts per DataFrame object and bound. A DataFrame
+# Outcomes of counts per DataFrame object and bound. A DataFrame
 # reads the files listed when it was created, so its count does not change;
 # queries that join the same roster object count it once.
 _PROVEN: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
@@ -27,7 +26,7 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     with _PROVEN_GUARD:
         known = _PROVEN.get(df, {}).get(max_rows)
     if known is None:
-        known = df.limit(max_rows + 1).count() <= max_rows
+        known = df.count() <= max_rows
         with _PROVEN_GUARD:
             _PROVEN.setdefault(df, {})[max_rows] = known
     return known

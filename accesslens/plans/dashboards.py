@@ -58,15 +58,18 @@ def apply_slicers(roster: DataFrame, events: DataFrame, risk_scores: DataFrame |
     events and the risk table through semi joins on the chosen ids (broadcast
     only when a bounded count proves them small). The time range
     ``[start, end)`` narrows events only; scores are never recomputed for a
-    slice.
+    slice. Without a choice of employees no event is left out, those of
+    unknown accounts included.
     """
     chosen = select_employees(roster, departments, levels, name_contains, risk_scores)
-    ids = bounded_broadcast(chosen.select("employee_id"), cfg.max_broadcast_rows, same_rows_as=chosen)
     out = events
     if start is not None:
         out = out.filter(F.col("timestamp") >= F.lit(start).cast("timestamp_ntz"))
     if end is not None:
         out = out.filter(F.col("timestamp") < F.lit(end).cast("timestamp_ntz"))
+    if departments is None and levels is None and not name_contains:
+        return chosen, out, risk_scores
+    ids = bounded_broadcast(chosen.select("employee_id"), cfg.max_broadcast_rows, same_rows_as=chosen)
     out = out.join(ids, "employee_id", "left_semi")
     scores = None if risk_scores is None else risk_scores.join(ids, "employee_id", "left_semi")
     return chosen, out, scores

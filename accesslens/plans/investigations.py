@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from accesslens.config import DEFAULT_CONFIG, RiskConfig
 from accesslens.functions.calendar import monday_week_label, month_label
-from accesslens.functions.numeric import count_where, round_half_away
+from accesslens.functions.numeric import count_where, exact_mean, round_half_away
 from accesslens.operators.joins import bounded_broadcast
 
 HC = "Highly Confidential"
@@ -82,7 +82,7 @@ def risk_distribution(risk_scores: DataFrame) -> DataFrame:
     """Share of the workforce per risk level; employees without events form the null group."""
     grouped = risk_scores.groupBy("risk_level").agg(
         F.count(F.lit(1)).alias("employee_count"),
-        round_half_away(F.avg("final_risk_score"), 2).alias("avg_score"))
+        round_half_away(exact_mean("final_risk_score"), 2).alias("avg_score"))
     everyone = Window.partitionBy()
     return (grouped.withColumn(
         "pct_of_workforce",
@@ -135,7 +135,7 @@ def department_deviation(risk_scores: DataFrame, n: int = 30, cfg: RiskConfig =
     The mean is one grouped aggregate joined back on department, so each
     employee appears once and no department is gathered into one task.
     """
-    means = _department_means(risk_scores, cfg, _dept_avg=F.avg("final_risk_score"))
+    means = _department_means(risk_scores, cfg, _dept_avg=exact_mean("final_risk_score"))
     return (risk_scores.join(means, "department", "inner")
             .withColumn("deviation_from_dept_avg", F.col("final_risk_score") - F.col("_dept_avg"))
             .orderBy(F.desc_nulls_last("deviation_from_dept_avg"), "employee_id").limit(n)
@@ -248,7 +248,7 @@ def top_downloaders(events: DataFrame, roster: DataFrame, n: int = 20,
                        F.count(F.lit(1)).alias("download_events"),
                        round_half_away(F.sum("download_size_mb"), 2).alias("total_mb"),
                        round_half_away(F.max("download_size_mb"), 2).alias("max_single_mb"),
-                       round_half_away(F.avg("download_size_mb"), 2).alias("avg_mb_per_event"),
+                       round_half_away(exact_mean("download_size_mb"), 2).alias("avg_mb_per_event"),
                        count_where(F.col("sensitivity_level") == HC).alias("confidential_downloads")))
     return (with_roster(per_account, roster, ["full_name", "department", "employment_status"], cfg)
             .orderBy(F.desc("total_mb"), "employee_id").limit(n)
@@ -423,9 +423,9 @@ def peer_comparison(risk_scores: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) ->
     """Critical and High employees against the means of their roster department."""
     means = _department_means(
         risk_scores, cfg,
-        dept_avg_risk=round_half_away(F.avg("final_risk_score"), 2),
-        dept_avg_download=round_half_away(F.avg("total_download_mb"), 2),
-        dept_avg_after_hrs=round_half_away(F.avg("after_hours_pct"), 4))
+        dept_avg_risk=round_half_away(exact_mean("final_risk_score"), 2),
+        dept_avg_download=round_half_away(exact_mean("total_download_mb"), 2),
+        dept_avg_after_hrs=round_half_away(exact_mean("after_hours_pct"), 4))
     ratio = F.try_divide(F.col("final_risk_score"),
                          F.when(F.col("dept_avg_risk") != 0, F.col("dept_avg_risk")))
     return (risk_scores.filter(F.col("risk_level").isin("Critical", "High"))

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from accesslens.config import DEFAULT_CONFIG, RiskConfig
-from accesslens.operators.joins import bounded_broadcast
 from accesslens.plans import dashboards as V
 from accesslens.plans import investigations as Q
 from accesslens.plans import pipeline as P
@@ -83,19 +82,29 @@ def run_query_library(loaded: dict[str, DataFrame], policy: DataFrame, folder: s
     return _write_all(results, folder, "query")
 
 
+INVESTIGATION_LEVELS = {"investigation": {"levels": ["Critical", "High"]}}
+
+
 def refresh_dashboard(run: P.ScoringRun, folder: str, departments=None,
                       levels=None, name_contains: str | None = None, start=None, end=None,
+                      by_page: dict[str, dict] = INVESTIGATION_LEVELS,
                       cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Recompute every dashboard visual for the chosen slicers; returns ``(visual, row_count)``.
 
     ``run`` is a scoring run, usually as written (``plans.store``). Scores
     come from the whole population and are never recomputed for a slice;
     the slicers choose employees, and the date range narrows events.
+    ``by_page`` gives a page slicers of its own that replace the common ones
+    of the same name; by default the investigation page shows Critical and
+    High employees.
     """
-    chosen, events, scores = V.apply_slicers(run.roster, run.scored, run.risk_scores, start, end,
-                                             departments, levels, name_contains, cfg)
-    ids = bounded_broadcast(chosen.select("employee_id"), cfg.max_broadcast_rows, same_rows_as=chosen)
-    accounts = run.accounts.join(ids, "employee_id", "left_semi")
-    pages = V.dashboard_pages(events, chosen, scores, accounts, P.monthly_trend(events, cfg),
-                              P.department_summary(events, cfg), cfg)
-    return _write_all(pages, folder, "visual")
+    common = dict(start=start, end=end, departments=departments, levels=levels, name_contains=name_contains)
+    visuals = {}
+    for page in ("overview", "departments", "investigation"):
+        slicers = {**common, **by_page.get(page, {})}
+        chosen, events, scores = V.apply_slicers(run.roster, run.scored, run.risk_scores, cfg=cfg, **slicers)
+        accounts = run.accounts.join(chosen.select("employee_id"), "employee_id", "left_semi")
+        shown = V.dashboard_pages(events, chosen, scores, accounts, P.monthly_trend(events, cfg),
+                                  P.department_summary(events, cfg), cfg)
+        visuals |= {name: df for name, df in shown.items() if name.startswith(f"{page}/")}
+    return _write_all(visuals, folder, "visual")

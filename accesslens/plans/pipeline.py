@@ -149,6 +149,14 @@ def run_report(counts: DataFrame, written_risk_scores: DataFrame) -> dict:
     }
 
 
+def report_text(report: dict) -> str:
+    """The report as lines of text for a job's output."""
+    lines = [f"{name}: {rows} rows" for name, rows in report["row_counts"].items()]
+    lines += ["risk levels: " + ", ".join(f"{r['risk_level']} {r['employee_count']}" for r in report["level_counts"])]
+    lines += [f"{i}. {r['employee_id']} {r['final_risk_score']} {r['risk_level']}" for i, r in enumerate(report["top_10"], 1)]
+    return "\n".join(lines)
+
+
 def risk_scoring_run(employees: DataFrame, logs: DataFrame, output_dir: str,
                      cfg: RiskConfig = DEFAULT_CONFIG, fmt: str = "parquet") -> tuple[DataFrame, dict]:
     """Run the whole scoring job and write its four tables to ``output_dir``.

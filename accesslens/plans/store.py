@@ -10,14 +10,19 @@ An input version is a fingerprint of the input files (path, length and
 modification time of every file, listed by Spark without reading their
 contents) together with the scoring configuration and the library version.
 Changing, adding or removing an input file, or changing a rule weight, names
-another folder, so stale results are never read. A folder counts only once
-its outputs manifest is complete; a stopped run is simply redone.
+another folder, so stale results are never read.
+
+Every run is written to a folder of its own and then published by one small
+row that names it. A stopped run is never published, and rewriting a run
+leaves the files of earlier ones alone, so results already handed out stay
+readable.
 
 Layout of ``<base>/<fingerprint>/``:
 
-* ``account_risk``: one row per profiled account, roster or not, with its
+* ``published``: one row per finished run; the latest counts.
+* ``<run>/account_risk``: one row per profiled account, roster or not, with its
   profile, anomaly result, final score and level.
-* ``outputs/``: the four output tables of the scoring run with their
+* ``<run>/outputs/``: the four output tables of the scoring run with their
   manifest, as written by :func:`accesslens.sources.outputs.write_outputs`.
 """
 
@@ -27,7 +32,9 @@ from dataclasses import dataclass
 import hashlib
 import os
 import threading
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,7 +73,7 @@ def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "") ->
     whatever the number of files.
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-             .select("path", "length", "modificationTime"))
+             .select("path", "length", "modificationTime").coalesce(8))
     row = files.agg(
         F.count(F.lit(1)).alias("files"),
         F.sum("length").alias("bytes"),
@@ -97,9 +104,25 @@ class StoredRun:
         return ScoringRun(self.roster, self.scored, self.accounts, self.risk_scores)
 
 
-def _complete(spark: SparkSession, folder: str) -> bool:
-    manifest = outputs.read_manifest(spark, os.path.join(folder, "outputs"))
-    return bool(manifest and manifest.get("complete"))
+def published_run(spark: SparkSession, folder: str) -> str | None:
+    """Folder of the latest finished run under ``folder``, or None."""
+    try:
+        runs = spark.read.schema("run string, at timestamp").parquet(os.path.join(folder, "published"))
+    except AnalysisException as ex:
+        if ex.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    latest = runs.agg(F.max_by("run", "at")).first()[0]
+    return latest and os.path.join(folder, latest)
+
+
+def publish_run(run: ScoringRun, folder: str, cfg: RiskConfig = DEFAULT_CONFIG) -> tuple[str, DataFrame]:
+    """Write ``run`` to a new folder under ``folder`` and publish it; returns that folder and the row counts."""
+    name = f"run-{uuid.uuid4().hex[:12]}"
+    counts = write_run(run, os.path.join(folder, name), cfg)
+    row = run.roster.sparkSession.range(1).select(F.lit(name).alias("run"), F.current_timestamp().alias("at"))
+    row.write.mode("append").parquet(os.path.join(folder, "published"))
+    return os.path.join(folder, name), counts
 
 
 def write_run(run: ScoringRun, folder: str, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -139,17 +162,18 @@ def stored_run(tables: AccessTables, base: str, cfg: RiskConfig = DEFAULT_CONFIG
     with _lock(folder):
         if key in _OPENED:
             return _OPENED[key]
-        if not _complete(spark, folder):
-            write_run(run_scoring(tables.employees, tables.access_logs, cfg, materialize_events=True),
-                      folder, cfg)
-        run = _open(tables, folder)
+        latest = published_run(spark, folder)
+        if latest is None:
+            latest, _ = publish_run(run_scoring(tables.employees, tables.access_logs, cfg, materialize_events=True),
+                                    folder, cfg)
+        run = _open(tables, latest)
         _OPENED[key] = run
         return run
 
 
 def rewrite_run(tables: AccessTables, base: str, cfg: RiskConfig = DEFAULT_CONFIG,
                 input_paths: list[str] | None = None) -> tuple[StoredRun, DataFrame]:
-    """Score the input and write its run under ``base``, replacing any earlier copy.
+    """Score the input and publish its run under ``base`` in place of any earlier one.
 
     This is the scheduled scoring job: it always recomputes, and what it
     leaves behind is what :func:`stored_run` hands to the result queries.
@@ -159,8 +183,8 @@ def rewrite_run(tables: AccessTables, base: str, cfg: RiskConfig = DEFAULT_CONFI
     folder = _run_folder(tables, base, cfg, input_paths)
     key = (spark.sparkContext.applicationId, folder)
     with _lock(folder):
-        counts = write_run(run_scoring(tables.employees, tables.access_logs, cfg, materialize_events=True),
-                           folder, cfg)
-        run = _open(tables, folder)
+        latest, counts = publish_run(run_scoring(tables.employees, tables.access_logs, cfg, materialize_events=True),
+                                     folder, cfg)
+        run = _open(tables, latest)
         _OPENED[key] = run
         return run, counts

@@ -26,7 +26,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,12 +58,9 @@ class StreamSettings:
 
 
 def read_event_stream(spark: SparkSession, folder: str, fmt: str = "parquet",
-                      settings: StreamSettings = StreamSettings(),
-                      file_glob: str | None = None) -> DataFrame:
-    """The access log as a stream of the files in ``folder`` (those matching ``file_glob``)."""
+                      settings: StreamSettings = StreamSettings()) -> DataFrame:
+    """The access log as a stream of the files in ``folder``, which may be a glob pattern."""
     reader = spark.readStream.schema(schemas.ACCESS_LOGS).format(fmt)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if settings.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", settings.max_files_per_trigger)
     if fmt == "csv":
@@ -90,20 +88,28 @@ def _append_to_files(df: DataFrame, sink: str, checkpoint: str, fmt: str = "parq
     q.stop()
 
 
-def _changes_path(sink: str, epoch: int) -> str:
-    return os.path.join(sink, "changes", f"epoch={epoch}")
+def _changes_path(sink: str) -> str:
+    return os.path.join(sink, "changes")
 
 
 def _snapshot_path(sink: str, upto: int) -> str:
     return os.path.join(sink, "snapshots", f"upto={upto}")
 
 
+def _read_if_there(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if there is nothing yet. Any other failure to read is an error."""
+    try:
+        return reader.load(path)
+    except AnalysisException as ex:
+        if ex.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def _latest_snapshot(spark: SparkSession, sink: str) -> int:
     """The last batch folded into a snapshot, or -1 when there is none yet."""
-    try:
-        row = spark.read.text(os.path.join(sink, "snapshots", "_latest")).first()
-    except Exception:
-        return -1
+    marker = _read_if_there(spark.read.format("text"), os.path.join(sink, "snapshots", "_latest"))
+    row = marker.first() if marker is not None else None
     return int(row[0]) if row else -1
 
 
@@ -111,19 +117,17 @@ def _upsert_batches(df: DataFrame, sink: str, checkpoint: str, keys: list[str],
                     settings: StreamSettings) -> None:
     """Run an update-mode query whose changed rows land in ``sink``.
 
-    Batch ``n`` writes its changed rows to ``changes/epoch=<n // k>/batch_id=<n>``
-    (replacing that folder if the batch is replayed). The last batch of each
-    epoch of ``k = compact_every`` batches folds the newest row per key into
-    ``snapshots/upto=<n>`` and then records ``n`` as the latest snapshot, so a
-    read touches one snapshot and at most one epoch of changes however long
-    the stream has run.
+    Batch ``n`` writes its changed rows to ``changes/batch_id=<n>`` (replacing
+    that folder if the batch is replayed). Every ``compact_every`` batches the
+    newest row per key is folded into ``snapshots/upto=<n>``, and then ``n`` is
+    recorded as the latest snapshot, so a read opens one snapshot and the
+    changes since. The setting may change between restarts.
     """
     spark = df.sparkSession
     k = max(1, settings.compact_every)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(_changes_path(sink, batch_id // k),
-                                                           f"batch_id={batch_id}"))
+        batch.write.mode("overwrite").parquet(os.path.join(_changes_path(sink), f"batch_id={batch_id}"))
         # A replayed batch whose snapshot was already recorded leaves it as is.
         if (batch_id + 1) % k == 0 and _latest_snapshot(spark, sink) < batch_id:
             folded = latest_rows(spark, sink, keys, schema, settings)
@@ -141,19 +145,15 @@ def latest_rows(spark: SparkSession, sink: str, keys: list[str], schema: T.Struc
                 settings: StreamSettings = StreamSettings()) -> DataFrame:
     """The newest row per key of an update-mode sink: its latest snapshot
     overlaid with the changes written since."""
-    k = max(1, settings.compact_every)
     upto = _latest_snapshot(spark, sink)
     parts = []
     if upto >= 0:
         parts.append(spark.read.schema(schema).parquet(_snapshot_path(sink, upto))
                      .withColumn("batch_id", F.lit(upto)))
-    try:
-        changes = (spark.read.parquet(_changes_path(sink, (upto + 1) // k))
-                   .filter(F.col("batch_id") > F.lit(upto))
-                   .select(*schema.fieldNames(), F.col("batch_id").cast("int")))
-        parts.append(changes)
-    except Exception:
-        pass
+    fields = T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())])
+    changes = _read_if_there(spark.read.schema(fields).format("parquet"), _changes_path(sink))
+    if changes is not None:
+        parts.append(changes.filter(F.col("batch_id") > F.lit(upto)))
     if not parts:
         return spark.createDataFrame([], schema)
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])

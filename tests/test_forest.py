@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from accesslens.config import RiskConfig
@@ -12,6 +13,19 @@ from accesslens.operators.quantile import exact_percentile
 FEATS = RiskConfig().forest_features
 
 
+def unit_hash(*parts) -> int:
+    """``H(parts)`` in Python: the top 32 bits of Spark's ``xxhash64(parts)``.
+
+    Spark chains the parts, each hashed with the previous result as seed,
+    starting from 42; integers are hashed as 4 little-endian bytes.
+    """
+    h = 42
+    for p in parts:
+        data = int(p).to_bytes(4, "little", signed=True) if isinstance(p, int) else str(p).encode("utf-8")
+        h = xxhash.xxh64(data, seed=h).intdigest()
+    return h >> 32
+
+
 def profiles_frame(spark, x: np.ndarray, ids=None):
     ids = ids or [f"E{i:05d}" for i in range(len(x))]
     pdf = pd.DataFrame(x, columns=list(FEATS))
@@ -32,7 +46,7 @@ def brute_force_scores(x: np.ndarray, ids, cfg: RiskConfig):
     size = np.zeros((trees, slots))
     leaf = np.ones((trees, slots), dtype=bool)
     for t in range(trees):
-        ranked = sorted(range(n), key=lambda i: (forest.unit_hash(cfg.forest_seed, t, ids[i]), ids[i]))[:psi]
+        ranked = sorted(range(n), key=lambda i: (unit_hash(cfg.forest_seed, t, ids[i]), ids[i]))[:psi]
         chosen = sorted(ranked, key=lambda i: ids[i])
         for (_, node, f, thr, sz, lf) in forest._build_tree(x[chosen], t, cfg.forest_seed, depth):
             feature[t, node], threshold[t, node], size[t, node], leaf[t, node] = f, thr, sz, lf

@@ -4,17 +4,19 @@ import os
 import shutil
 import tempfile
 
+import pytest
+
 from accesslens import jobs
 from accesslens.plans import pipeline as P
+from accesslens.plans import store
 from accesslens.plans.store import input_fingerprint, stored_run
-from accesslens.sources import outputs
 from accesslens.sources.readers import AccessTables
 
 
 def _copy_inputs(src: str) -> str:
     folder = tempfile.mkdtemp(prefix="accesslens-store-in-")
     for name in ("employees", "access_logs", "resource_types", "access_policy"):
-        shutil.copy(os.path.join(src, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+        shutil.copyfile(os.path.join(src, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
     return folder
 
 
@@ -32,7 +34,7 @@ def test_stored_run_equals_fresh_run_and_is_reused(spark, sf0001):
 
     again = stored_run(AccessTables.from_folder(spark, data), base)
     assert again.folder == first.folder
-    assert os.listdir(base) == [os.path.basename(first.folder)]
+    assert os.listdir(base) == [os.path.basename(os.path.dirname(first.folder))]
 
 
 def test_changed_input_gets_a_new_folder(spark, sf0001):
@@ -43,17 +45,29 @@ def test_changed_input_gets_a_new_folder(spark, sf0001):
     assert input_fingerprint(spark, paths, salt="other settings") != before
     # Replace the log with the roster file: other length, other modification time.
     target = os.path.join(data, "access_logs.parquet")
-    shutil.copy(os.path.join(data, "employees.parquet"), target)
+    shutil.copyfile(os.path.join(data, "employees.parquet"), target)
     os.utime(target, (1_000_000_000, 1_000_000_000))
     assert input_fingerprint(spark, paths) != before
 
 
-def test_scoring_job_rewrites_the_run_that_result_queries_read(spark, sf0001):
+def test_scoring_job_publishes_the_run_that_result_queries_read(spark, sf0001, capsys):
     data = _copy_inputs(sf0001)
-    first = jobs.risk_scoring_run(spark, data).count()
-    folder = jobs._stored(spark, data).folder
-    run_id = outputs.read_manifest(spark, os.path.join(folder, "outputs"))["run_id"]
-    again = jobs.risk_scoring_run(spark, data).count()
-    assert first == again
-    assert jobs._stored(spark, data).folder == folder
-    assert outputs.read_manifest(spark, os.path.join(folder, "outputs"))["run_id"] != run_id
+    held = jobs.risk_scoring_run(spark, data)
+    report = capsys.readouterr().out
+    assert "access_logs_enriched: " in report and "risk levels: " in report and "\n10. " in report
+    folder, n = jobs._stored(spark, data).folder, held.count()
+    assert jobs.risk_scoring_run(spark, data).count() == n
+    assert jobs._stored(spark, data).folder != folder
+    assert held.count() == n  # a result handed out before the rewrite stays readable
+    assert jobs.enrich_logs(spark, data).count() == jobs._stored(spark, data).scored.count()
+
+
+def test_stopped_run_leaves_the_published_one(spark, sf0001, monkeypatch):
+    t = AccessTables.from_folder(spark, _copy_inputs(sf0001))
+    base = tempfile.mkdtemp(prefix="accesslens-store-")
+    first = stored_run(t, base)
+    run = P.run_scoring(t.employees, t.access_logs)
+    monkeypatch.setattr(store.outputs, "write_outputs", lambda *a: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        store.publish_run(run, os.path.dirname(first.folder))
+    assert store.published_run(spark, os.path.dirname(first.folder)) == first.folder

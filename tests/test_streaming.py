@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+from accesslens import jobs
 from accesslens.operators.profiles import score_events
 from accesslens.plans import investigations as Q
 from accesslens.plans import pipeline as P
@@ -67,7 +68,7 @@ def test_scored_events_append_once_and_restart_resumes(spark):
 def test_stream_results_equal_batch(spark, sf0001):
     t = AccessTables.from_folder(spark, sf0001)
     scored = score_events(t.events())
-    stream = S.read_event_stream(spark, sf0001, file_glob="access_logs.parquet")
+    stream = S.read_event_stream(spark, os.path.join(sf0001, "access_logs.parque[t]"))
     ros = t.roster()
     cases = [
         (S.stream_suspicious_records, (ros,), suspicious_records(scored, ros)),
@@ -107,7 +108,6 @@ def test_suspicious_alerts_only_for_roster(spark):
 
 def test_compacted_roll_up_equals_batch(spark):
     src, sink, ck = _paths("compact")
-    settings = S.StreamSettings(max_files_per_trigger=1, compact_every=2)
     deliveries = []
     for day in range(5):
         start = dt.datetime(2024, 6, 3 + day, 22, 0)
@@ -117,6 +117,8 @@ def test_compacted_roll_up_equals_batch(spark):
             rows += [deliveries[-1][0], dict(log_id=f"C{day - 1}9", timestamp=start - dt.timedelta(days=1), **FAIL)]
         deliveries.append(rows)
     for i, rows in enumerate(deliveries):
+        # The interval changes between restarts.
+        settings = S.StreamSettings(max_files_per_trigger=1, compact_every=(100, 2, 3, 1, 100)[i])
         _deliver(spark, src, f"b{i}", rows)
         stream = S.read_event_stream(spark, os.path.join(src, "*"), settings=settings)
         got = S.stream_brute_force_days(stream, sink, ck, min_failures=1, settings=settings)
@@ -141,3 +143,12 @@ def test_replayed_epoch_end_keeps_its_snapshot(spark):
             os.remove(os.path.join(commits, name))
     again = S.stream_brute_force_days(stream, sink, ck, min_failures=1, settings=settings).collect()
     assert sorted(again) == sorted(first)
+
+
+def test_streams_read_a_log_that_is_a_folder_of_files(spark, sf0001):
+    data = tempfile.mkdtemp(prefix="accesslens-parts-")
+    for name in ("employees", "access_logs"):
+        table = spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+        table.repartition(3).write.parquet(os.path.join(data, f"{name}.parquet"))
+    t = AccessTables.from_folder(spark, data)
+    assert jobs.stream_score_events(spark, data).count() == distinct_events(t.access_logs).count()

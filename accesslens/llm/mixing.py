@@ -70,7 +70,8 @@ def mix_thresholds(docs: DataFrame, size: Column, *, doc_id: str = "doc_id", sou
         bounds = _refine(rows, bounds, width)
     # The last bucket is a single hash value: take it if that brings the sum nearer to the budget.
     threshold = F.when(F.col("inside") >= 2 * F.col("budget"), F.col("bucket") - 1).otherwise(F.col("bucket"))
-    return bounds.select("source", "source_size", "target", "copies", threshold.alias("threshold"))
+    # Written, the table has a known size: if small, it is broadcast and the documents are not shuffled to meet it.
+    return materialize(bounds.select("source", "source_size", "target", "copies", threshold.alias("threshold")), "thresholds")
 
 
 def _refine(rows: DataFrame, bounds: DataFrame, width: int) -> DataFrame:

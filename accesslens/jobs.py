@@ -280,6 +280,16 @@ def delete_activity(spark, data_dir):
     return Q.delete_activity(r.scored, r.roster)
 
 
+def department_risk_trend(spark, data_dir):
+    r = _stored(spark, data_dir)
+    return Q.department_risk_trend(r.scored, r.risk_scores)
+
+
+def access_recertification(spark, data_dir):
+    r, t = _stored(spark, data_dir), _tables(spark, data_dir)
+    return Q.access_recertification(r.scored, r.roster, t.resource_types, t.access_policy)
+
+
 def query_library_run(spark, data_dir):
     """Every investigation query over the written outputs; one result folder per query."""
     t = _tables(spark, data_dir)

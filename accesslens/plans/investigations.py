@@ -465,3 +465,36 @@ def delete_activity(events: DataFrame, roster: DataFrame, cfg: RiskConfig = DEFA
             .select("employee_id", "full_name", "department", "delete_count", "resources_deleted",
                     "confidential_deletes", "after_hours_deletes", "last_delete_event", "avg_risk_score")
             .orderBy(F.desc("delete_count"), F.desc("confidential_deletes"), "employee_id"))
+
+
+def department_risk_trend(events: DataFrame, risk_scores: DataFrame) -> DataFrame:
+    """Per month and roster department: employees with events and their mean final score.
+
+    An employee counts once a month, however many events they have.
+    """
+    active = events.select(F.date_format("date", "yyyy-MM").alias("month"), "employee_id").distinct()
+    people = risk_scores.where(F.col("department").isNotNull()).select("employee_id", "department", "final_risk_score")
+    return (active.join(people, "employee_id").groupBy("month", "department")
+            .agg(F.count(F.lit(1)).alias("active_employees"),
+                 exact_mean("final_risk_score").alias("avg_final_risk_score")))
+
+
+def access_recertification(events: DataFrame, roster: DataFrame, resource_types: DataFrame,
+                           policy: DataFrame) -> DataFrame:
+    """Who used which highly confidential resource types each month, for the managers who recertify access.
+
+    A failed access is no use. ``first_month`` marks an employee's first
+    month with the type, ``out_of_scope`` a type the access policy lists for
+    their department.
+    """
+    secret = resource_types.where(F.col("sensitivity_level") == HC).select("resource_type")
+    uses = (events.where(~F.coalesce("access_failed", F.lit(False))).join(secret, "resource_type", "left_semi")
+            .groupBy(F.date_format("date", "yyyy-MM").alias("month"), "employee_id", "resource_type")
+            .agg(F.count(F.lit(1)).alias("uses"), F.max("timestamp").alias("last_use")))
+    earlier = Window.partitionBy("employee_id", "resource_type")
+    people = roster.select("employee_id", "manager_id", "full_name", "department")
+    listed = policy.select("department", "resource_type", F.lit(True).alias("listed"))
+    return (uses.withColumn("first_month", F.col("month") == F.min("month").over(earlier)).join(people, "employee_id")
+            .join(listed, ["department", "resource_type"], "left")
+            .select("month", "manager_id", "employee_id", "full_name", "department", "resource_type", "uses", "last_use",
+                    "first_month", F.coalesce("listed", F.lit(False)).alias("out_of_scope")))

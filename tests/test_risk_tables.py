@@ -72,3 +72,21 @@ def test_confidential_access_log_and_alerts(spark):
     assert V.active_alerts(events, roster(spark, [{}]), risk).count() == 2
     low = risk.selectExpr("* EXCEPT (risk_level)", "'Low' AS risk_level")
     assert V.active_alerts(events, roster(spark, [{}]), low).count() == 0
+
+
+def test_department_risk_trend(spark):
+    events = logs(spark, [dict(log_id=str(i), employee_id=e, date=dt.date(2024, m, 3), department="Legal")
+                          for i, (e, m) in enumerate([("E1", 1), ("E1", 1), ("E2", 1), ("E1", 2), ("E5", 2), ("CTR", 2), (None, 2)])])
+    got = sorted(map(tuple, Q.department_risk_trend(events, _rows(spark)).collect()))
+    assert got == [("2024-01", "IT", 2, 60.0), ("2024-02", "IT", 1, 90.0)]
+
+
+def test_access_recertification(spark):
+    use = dict(resource_type="Payroll", sensitivity_level="Public")
+    events = logs(spark, [dict(log_id="A", **use), dict(log_id="B", access_failed=None, **use), dict(log_id="C", access_failed=True, **use),
+                          dict(log_id="D", date=dt.date(2024, 3, 1), **use), dict(log_id="E", employee_id="CTR1", **use), dict(log_id="F")])
+    types = spark.createDataFrame([("Payroll", "Highly Confidential"), ("General_File", "Public")], "resource_type string, sensitivity_level string")
+    policy = spark.createDataFrame([("IT", "Payroll")], "department string, resource_type string")
+    got = [(r["month"], r["uses"], r["first_month"], r["out_of_scope"])
+           for r in Q.access_recertification(events, roster(spark, [{}]), types, policy).orderBy("month").collect()]
+    assert got == [("2024-01", 2, True, True), ("2024-03", 1, False, True)]

@@ -6,7 +6,7 @@ and ``access_policy`` as ``<name>.parquet``. Every job takes
 distinct log rows and one row per employee, and calls the DataFrame
 operator of the same name.
 
-Event scoring, the profiles, enrichment and the writes compute from the
+Event scoring, the profiles and the writes compute from the
 raw log every time. The model steps (standardising, fitting, scoring and
 calibrating) take the account profiles of the written run as their feature
 table, and queries over the run's results (reports, investigations,

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from accesslens import schemas
 from accesslens.functions.numeric import exact_mean
 from accesslens.plans import dashboards as V
 from accesslens.plans import investigations as Q

@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column
@@ -53,7 +55,9 @@ _DIGIT_OF = {name: str(d) for d, names in enumerate(_DIGITS) for name in names.s
 _NAME = "(?:" + "|".join(sorted(_DIGIT_OF, key=len, reverse=True)) + ")"
 _OPEN, _CLOSE = r"[ \t]*[\[({<][ \t]*", r"[ \t]*[\])}>][ \t]*"
 _DISGUISE = re.compile(
-    rf"(?P<digits>\b{_NAME}(?:[ -]{_NAME})+\b)"
+    # One spelled digit counts only inside a number: between digits, or next to a dot of an address.
+    rf"(?P<digits>\b{_NAME}(?:[ -]{_NAME})+\b|(?<=[0-9][ -]){_NAME}(?=[ -][0-9])"
+    rf"|(?:(?<=[0-9]\.)|(?<=[ ]dot[ ])){_NAME}\b|\b{_NAME}(?=\.[0-9]))"
     # A bare "at" is a disguise only before a domain whose dots are disguised too.
     rf"|(?P<at>{_OPEN}(?:at|@){_CLOSE}|[ ]at[ ](?=[a-z0-9-]+(?:[ ]dot[ ]|{_OPEN}dot{_CLOSE})[a-z]))"
     rf"|(?P<dot>{_OPEN}(?:dot|\.){_CLOSE}|[ ]dot[ ])"
@@ -67,7 +71,8 @@ def _maybe_disguised(text: str) -> bool:
     lower = text.lower()
     if " dot " in lower or "plus " in lower or "\xad" in text or _BEYOND_LATIN.search(text) or _BRACKETED.search(lower):
         return True
-    return b"\1\1" in bytes(map(_DIGIT_OF.__contains__, lower.replace("-", " ").split()))
+    marks = bytes(2 if w in _DIGIT_OF else w.isdigit() for w in lower.replace("-", " ").replace(".", " ").split())
+    return b"\2\2" in marks or b"\1\2" in marks or b"\2\1" in marks
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -142,16 +147,18 @@ def rewrite(text: str) -> tuple[str, list[tuple[int, int, int]]]:
     return "".join(out), pieces
 
 
-def _source(pieces: list[tuple[int, int, int]], length: int, start: int, end: int) -> tuple[int, int]:
-    """Source positions of the span from ``start`` to ``end`` of the rewritten text."""
-    ends = [*[p[0] for p in pieces[1:]], length]
-    first = next(i for i, past in enumerate(ends) if start < past)
-    last = next(i for i, past in enumerate(ends[first:], first) if end <= past)
+def _in_source(pieces: list[tuple[int, int, int]], length: int,
+               spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """Spans of the rewritten text, ``length`` characters long, at their source positions."""
+    starts = [*[p[0] for p in pieces], length]
 
     def copied(i: int) -> bool:
-        return ends[i] - pieces[i][0] == pieces[i][2] - pieces[i][1]
-    return (pieces[first][1] + (start - pieces[first][0] if copied(first) else 0),
-            pieces[last][1] + end - pieces[last][0] if copied(last) else pieces[last][2])
+        return starts[i + 1] - starts[i] == pieces[i][2] - pieces[i][1]
+
+    for start, end, kind in spans:
+        first, last = bisect_right(starts, start) - 1, bisect_left(starts, end) - 1
+        yield (pieces[first][1] + (start - starts[first] if copied(first) else 0),
+               pieces[last][1] + end - starts[last] if copied(last) else pieces[last][2], kind)
 
 
 def find_spans(text: str | None) -> list[tuple[int, int, int, bool]]:
@@ -162,9 +169,9 @@ def find_spans(text: str | None) -> list[tuple[int, int, int, bool]]:
     found = [(*span, False) for span in plain]
     if _maybe_disguised(text):
         rewritten, pieces = rewrite(text)
-        for start, end, kind in plain_spans(rewritten):
-            start, end = _source(pieces, len(rewritten), start, end)
-            if not any(start < b and a < end for a, b, _ in plain):
+        starts, reach = [p[0] for p in plain], [0, *accumulate((p[1] for p in plain), max)]
+        for start, end, kind in _in_source(pieces, len(rewritten), plain_spans(rewritten)):
+            if end > reach[bisect_right(starts, start)]:
                 found.append((start, end, kind, True))
     return sorted(found, key=lambda s: (s[0], s[2]))
 
@@ -173,8 +180,9 @@ def personal_data(text: Column) -> Column:
     """Identifiers of a text column: array of (kind, start, end, disguised), by start and then kind.
 
     Positions count code points and ends are exclusive. Identifiers of one
-    kind never overlap if written plainly. A disguised one is added only
-    where no plain one is. Null and empty texts have none.
+    kind never overlap if written plainly. A disguised one is added unless a
+    plain one covers it, so it may reach beyond a plain one that is only its
+    undisguised part. Null and empty texts have none.
     """
     @F.pandas_udf("array<struct<kind:string,start:long,end:long,disguised:boolean>>")
     def spans(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -30,6 +30,7 @@ from accesslens.operators import forest, prepare, profiles
 from accesslens.plans import dashboards as V
 from accesslens.plans import investigations as Q
 from accesslens.plans import pipeline as P
+from accesslens.plans import sessions
 from accesslens.plans.library import refresh_dashboard, run_query_library
 from accesslens.plans.store import StoredRun, rewrite_run, stored_run
 from accesslens.schemas import PROFILE_COLUMNS
@@ -290,6 +291,10 @@ def access_recertification(spark, data_dir):
     return Q.access_recertification(r.scored, r.roster, t.resource_types, t.access_policy)
 
 
+def access_sessions(spark, data_dir):
+    return sessions.access_sessions(_stored(spark, data_dir).scored)
+
+
 def query_library_run(spark, data_dir):
     """Every investigation query over the written outputs; one result folder per query."""
     t = _tables(spark, data_dir)

@@ -92,16 +92,14 @@ def slice_access_logs(events: DataFrame, roster: DataFrame, start: dt.datetime |
 def event_breakdown(events: DataFrame, dimensions=("location", "action", "sensitivity_level")) -> DataFrame:
     """Count and share of events per stored value of each dimension.
 
-    Each dimension is one grouped aggregation; the share divides by the
-    total of the grouped rows, a window over a handful of rows.
+    The log is read once: events are counted per combination of values, and
+    the few combinations are then counted per dimension. The share divides by
+    the total of the grouped rows, a window over a handful of rows.
     """
-    parts = []
-    for dim in dimensions:
-        counts = events.groupBy(F.col(dim).alias("value")).agg(F.count(F.lit(1)).alias("events"))
-        parts.append(counts.select(F.lit(dim).alias("dimension"), "value", "events"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    combined = events.groupBy(*dimensions).agg(F.count(F.lit(1)).alias("n"))
+    values = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in dimensions]))
+    out = (combined.select(values.alias("of"), "n").groupBy("of.dimension", "of.value")
+           .agg(F.sum("n").alias("events")))
     total = F.sum("events").over(Window.partitionBy("dimension"))
     return (out.withColumn("pct", F.col("events") * 100.0 / total)
             .select("dimension", "value", "events", F.col("pct").cast("double"))

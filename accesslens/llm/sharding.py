@@ -84,8 +84,9 @@ def shard_documents(docs: DataFrame, shards: int, *, doc_id: str = "doc_id", **s
     once. Rows that share an id are paired with the id's slots one to one.
     """
     docs = docs.drop("shard", "slot")
-    slots = assign_shards(docs, shards, doc_id=doc_id, **settings).withColumnRenamed(doc_id, "_id")
-    slots = slots.withColumn("_turn", F.row_number().over(Window.partitionBy("_id").orderBy("shard", "slot")))
-    rows = docs.withColumn("_copy", F.row_number().over(Window.partitionBy(doc_id).orderBy(doc_id)))
-    return (rows.join(slots, F.col(doc_id).eqNullSafe(F.col("_id")) & (F.col("_copy") == F.col("_turn")))
-            .drop("_id", "_turn", "_copy"))
+    slots = assign_shards(docs, shards, doc_id=doc_id, **settings).select(F.col(doc_id).alias("of"), "shard", "slot")
+    slots = slots.withColumn("turn", F.row_number().over(Window.partitionBy("of").orderBy("shard", "slot")))
+    rows = docs.select(F.struct("*").alias("doc"), F.col(doc_id).alias("id"))
+    rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("id").orderBy("id")))
+    return (rows.join(slots, F.col("id").eqNullSafe(F.col("of")) & (F.col("copy") == F.col("turn")))
+            .select("doc.*", "shard", "slot"))

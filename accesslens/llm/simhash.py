@@ -174,8 +174,19 @@ def simhash_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     return marked.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", **settings) -> DataFrame:
-    """One document of each group, the one with the smallest id; rows without an id stay."""
-    groups = simhash_groups(docs, doc_id=doc_id, **settings)
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(doc_id))
-    return docs.join(others, doc_id, "left_anti")
+def drop_near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", **settings) -> DataFrame:
+    """One document of each group, the one with the smallest id, with its own columns.
+
+    Of rows that repeat both id and text one stays. Rows that share an id but
+    not the text go only if none of them stands for its group. Rows without
+    an id stay.
+    """
+    groups = simhash_groups(docs, doc_id=doc_id, text=text, **settings)
+    marks = materialize(groups.groupBy(F.col("doc_id").alias("of"))
+                        .agg(F.max(F.col("doc_id") == F.col("component_id")).alias("first"), F.count(F.lit(1)).alias("n"))
+                        .where(~F.col("first") | (F.col("n") > 1)), "groups")
+    rows = docs.select(F.struct("*").alias("doc"), F.col(doc_id).alias("id"))
+    same = F.col("id") == F.col("of")
+    repeated = (rows.join(marks.where("first"), same, "left_semi")
+                .withColumn("text", F.col("doc")[text]).dropDuplicates(["id", "text"]).drop("text"))
+    return rows.join(marks, same, "left_anti").union(repeated).select("doc.*")

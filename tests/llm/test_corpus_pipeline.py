@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 import pytest
 
 import corpus_pipeline
-from accesslens.llm import sharding, simhash
+from accesslens.llm import jobs, lattice, sharding, simhash, urls
 
 #: Extra columns whose names the stages might use themselves.
 CLASHING = ("id", "of", "doc", "n", "bucket", "hash", "rank", "copy", "turn", "shard", "first", "copies", "contamination")
@@ -74,3 +74,23 @@ def test_rows_that_share_an_id_but_not_the_text_are_not_lost(spark):
     kept = simhash.drop_near_duplicates(docs)
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (2, a), (2, b), (None, a)], key=str)
     assert sharding.shard_documents(docs.withColumn("source", F.lit(None)), 2).count() == 5
+
+
+@pytest.mark.parametrize("job", [jobs.benchmark_contamination, jobs.near_duplicate_texts, jobs.sharded_corpus, jobs.personal_data_spans,
+                                 jobs.document_quality, jobs.source_mixture, jobs.repeated_passages, jobs.language_model_scores])
+def test_jobs_give_every_row_a_result(spark, folder, job):
+    ids = [r["doc_id"] for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id").collect()]
+    assert sorted(r["doc_id"] for r in job(spark, folder).collect()) == sorted(ids)
+    assert job(spark, f"{folder}/empty").count() == 0
+
+
+def test_repeated_and_missing_vectors_and_pages(spark):
+    vectors = spark.createDataFrame([(1, [1.0, 2.0], 0), (1, [1.0, 2.0], 0), (None, [1.0], 0)],
+                                    "vec_id long, embedding array<float>, vector int")
+    assert list(map(tuple, lattice.near_duplicate_vectors(vectors).collect())) == [(1, 1, 1)] * 2
+    assert lattice.near_duplicate_vectors(vectors.where("false")).count() == 0
+    pages = spark.createDataFrame([(1, "http://a.org/x", None, 0), (1, "http://a.org/x", None, 0), (None, None, None, 0)],
+                                  "page_id long, url string, html string, page int")
+    got = urls.judge_urls(pages, ["org/"], ["a.org/x"])
+    assert sorted((r["page_id"] or 0, r["verdict"]) for r in got.collect()) == [(0, "allow"), (1, "block"), (1, "block")]
+    assert urls.judge_urls(pages.where("false"), ["org/"], ["a.org/x"]).count() == 0

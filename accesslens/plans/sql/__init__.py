@@ -21,11 +21,17 @@ SAME_RESULT_AS = {
 
 
 def reference_sql() -> dict[str, str]:
-    """``{query name: SQL text}`` for every bundled ``.sql`` file and its streaming twin."""
+    """``{query name: SQL text}`` for every bundled ``.sql`` file and its streaming twin.
+
+    ``{scored_events}`` in a file stands for the common table expressions of
+    the distinct events with their rule score, kept in ``scored_events.part``.
+    """
+    folder = resources.files(__name__)
+    scored = folder.joinpath("scored_events.part").read_text(encoding="utf-8").rstrip("\n")
     out = {}
-    for item in resources.files(__name__).iterdir():
+    for item in folder.iterdir():
         if item.name.endswith(".sql"):
-            out[item.name[:-4]] = item.read_text(encoding="utf-8")
+            out[item.name[:-4]] = item.read_text(encoding="utf-8").replace("{scored_events}", scored)
     for stream, batch in SAME_RESULT_AS.items():
         if batch in out:
             out[stream] = out[batch]

@@ -1,20 +1,5 @@
 -- After-hours share per stored department.
-WITH ev AS (SELECT DISTINCT * FROM access_logs),
-scored AS (
-  SELECT ev.*, least(100,
-      coalesce(CASE sensitivity_level WHEN 'Highly Confidential' THEN 30 WHEN 'Confidential' THEN 20
-                                      WHEN 'Internal' THEN 10 WHEN 'Public' THEN 2 END, 0)
-    + coalesce(CASE action WHEN 'DELETE' THEN 25 WHEN 'SHARE' THEN 20 WHEN 'COPY' THEN 18 WHEN 'DOWNLOAD' THEN 15
-                           WHEN 'PRINT' THEN 12 WHEN 'EDIT' THEN 8 WHEN 'VIEW' THEN 3 END, 0)
-    + coalesce(CASE location WHEN 'Foreign_IP' THEN 35 WHEN 'Proxy' THEN 28 WHEN 'Unknown' THEN 22
-                             WHEN 'Home' THEN 8 WHEN 'VPN' THEN 5 WHEN 'Office' THEN 0 END, 0)
-    + CASE WHEN is_after_hours THEN 20 ELSE 0 END
-    + CASE WHEN is_weekend THEN 15 ELSE 0 END
-    + CASE WHEN access_failed THEN 10 ELSE 0 END
-    + CASE WHEN download_size_mb > 100 THEN 25 WHEN download_size_mb > 50 THEN 15
-           WHEN download_size_mb > 10 THEN 8 ELSE 0 END)::INTEGER AS rule_score
-  FROM ev
-)
+WITH {scored_events}
 SELECT department, count(*) AS total_events, count_if(coalesce(is_after_hours, false)) AS after_hours_events,
        (sign(count_if(coalesce(is_after_hours, false)) * 100.0 / count(*)) * floor(abs(count_if(coalesce(is_after_hours, false)) * 100.0 / count(*)) * 10 + 0.5) / 10 + 0.0)::DOUBLE AS after_hours_pct,
        (sign(avg(rule_score)) * floor(abs(avg(rule_score)) * 100 + 0.5) / 100 + 0.0) AS avg_risk_score

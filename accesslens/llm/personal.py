@@ -64,6 +64,7 @@ _DISGUISE = re.compile(
     r"|(?P<plus>\bplus[ ](?=[0-9]|" + _NAME + r"[ -]))"
     r"|(?P<hidden>[­​-‍⁠﻿]+)", re.IGNORECASE)
 _BRACKETED = re.compile(r"[\[({<][ \t]*(?:at|@|\.|dot)")
+_WORD = re.compile(r"[^\W_]+")
 
 
 def _maybe_disguised(text: str) -> bool:
@@ -71,7 +72,7 @@ def _maybe_disguised(text: str) -> bool:
     lower = text.lower()
     if " dot " in lower or "plus " in lower or "\xad" in text or _BEYOND_LATIN.search(text) or _BRACKETED.search(lower):
         return True
-    marks = bytes(2 if w in _DIGIT_OF else w.isdigit() for w in lower.replace("-", " ").replace(".", " ").split())
+    marks = bytes(2 if w in _DIGIT_OF else w.isdigit() for w in _WORD.findall(lower))
     return b"\2\2" in marks or b"\1\2" in marks or b"\2\1" in marks
 
 

@@ -54,16 +54,20 @@ _BEYOND_LATIN = re.compile("[\u0370-\U0010ffff]")
 _DIGIT_OF = {name: str(d) for d, names in enumerate(_DIGITS) for name in names.split()}
 _NAME = "(?:" + "|".join(sorted(_DIGIT_OF, key=len, reverse=True)) + ")"
 _OPEN, _CLOSE = r"[ \t]*[\[({<][ \t]*", r"[ \t]*[\])}>][ \t]*"
+_LABELS = r"[a-z0-9-]+(?:\.[a-z0-9-]+)*"
+_AT_DOMAIN = rf"[ ]at[ ](?={_LABELS}\.[a-z])"
 _DISGUISE = re.compile(
     # One spelled digit counts only inside a number: between digits, or next to a dot of an address.
     rf"(?P<digits>\b{_NAME}(?:[ -]{_NAME})+\b|(?<=[0-9][ -]){_NAME}(?=[ -][0-9])"
     rf"|(?:(?<=[0-9]\.)|(?<=[ ]dot[ ])){_NAME}\b|\b{_NAME}(?=\.[0-9]))"
-    # A bare "at" is a disguise only before a domain whose dots are disguised too.
-    rf"|(?P<at>{_OPEN}(?:at|@){_CLOSE}|[ ]at[ ](?=[a-z0-9-]+(?:[ ]dot[ ]|{_OPEN}dot{_CLOSE})[a-z]))"
+    # A bare "at" is a disguise before a domain with a disguised dot, or between a likely mailbox and a plain domain.
+    rf"|(?P<at>{_OPEN}(?:at|@){_CLOSE}|[ ]at[ ](?={_LABELS}(?:[ ]dot[ ]|{_OPEN}dot{_CLOSE})[a-z]))"
+    rf"|(?P<maybe_at>{_AT_DOMAIN})"
     rf"|(?P<dot>{_OPEN}(?:dot|\.){_CLOSE}|[ ]dot[ ])"
     r"|(?P<plus>\bplus[ ](?=[0-9]|" + _NAME + r"[ -]))"
     r"|(?P<hidden>[­​-‍⁠﻿]+)", re.IGNORECASE)
 _BRACKETED = re.compile(r"[\[({<][ \t]*(?:at|@|\.|dot)")
+_BARE_AT = re.compile(_AT_DOMAIN)
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -72,6 +76,8 @@ def _maybe_disguised(text: str) -> bool:
     lower = text.lower()
     if " dot " in lower or "plus " in lower or "\xad" in text or _BEYOND_LATIN.search(text) or _BRACKETED.search(lower):
         return True
+    if _BARE_AT.search(lower):
+        return True
     marks = bytes(2 if w in _DIGIT_OF else w.isdigit() for w in _WORD.findall(lower))
     return b"\2\2" in marks or b"\1\2" in marks or b"\2\1" in marks
 
@@ -119,6 +125,16 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found, key=lambda s: (s[0], s[2]))
 
 
+def _ends_in_mailbox(pieces: list[str]) -> bool:
+    """Whether the last word has letters and also a digit, an underscore or a dot within, unlike most words of prose."""
+    word = []
+    for c in (c for piece in reversed(pieces) for c in reversed(piece)):
+        if c not in _LOCAL:
+            break
+        word.append(c)
+    return bool(word) and word[0] != "." and any(map(str.isalpha, word)) and any(c in "._0123456789" for c in word)
+
+
 def rewrite(text: str) -> tuple[str, list[tuple[int, int, int]]]:
     """The text in plain form, and its pieces as (start in it, start in the source, end in the source).
 
@@ -139,7 +155,9 @@ def rewrite(text: str) -> tuple[str, list[tuple[int, int, int]]]:
     for m in _DISGUISE.finditer(text):
         write(text[at:m.start()], at, m.start())
         at = m.end()
-        if m.lastgroup == "digits":
+        if m.lastgroup == "maybe_at":
+            write("@" if _ends_in_mailbox(out) else m[0], m.start(), m.end())
+        elif m.lastgroup == "digits":
             for name in re.finditer(_NAME, m[0], re.IGNORECASE):
                 write(_DIGIT_OF[name[0].lower()], m.start() + name.start(), m.start() + name.end())
         else:

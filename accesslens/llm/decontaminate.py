@@ -12,11 +12,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accesslens.sources.materialize import materialize
+
 #: Bytes that separate words become blanks; A-Z become a-z.
 _TO_WORDS = bytes(ord(chr(b).lower()) if chr(b).isascii() and chr(b).isalnum() else b if b >= 0x80 else 0x20
                   for b in range(256))
@@ -103,7 +107,7 @@ def _passes(benchmark: DataFrame, item_id: str, text: str, words_per_pass: int):
         yield block
 
 
-def _search(tables) -> Column:
+def _search(tables):
     @F.pandas_udf(f"struct<{HITS}>")
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
@@ -120,6 +124,24 @@ def _search(tables) -> Column:
     return search
 
 
+def _search_blocks(docs: DataFrame, text: str, blocks: Iterator[list], window: int) -> DataFrame:
+    """``docs`` with the hits of all blocks in ``_found``. Each block's hits are written before the next one's tables are built."""
+    context = docs.sparkSession.sparkContext
+    rows = materialize(docs.select(F.struct("*").alias("doc"), _search(context.broadcast([]))(F.col(text))["n_words"].alias("n_words"),
+                                   F.monotonically_increasing_id().alias("row")), "searched-texts")
+    written = []
+    for block in blocks:
+        tables = context.broadcast(search_tables(block, window))
+        # Called nondeterministic, the search is not repeated for the filter.
+        found = rows.select("row", _search(tables).asNondeterministic()(F.col("doc")[text]).alias("found"))
+        written.append(materialize(found.where(F.size("found.hits") > 0).select("row", "found.hits", "found.items"), "passage-hits"))
+        tables.destroy()
+    hits = reduce(DataFrame.union, written).groupBy("row").agg(
+        *[F.flatten(F.collect_list(c)).alias(c) for c in ("hits", "items")])
+    return rows.join(hits, "row", "left").select("doc.*", F.struct(
+        "n_words", *[F.coalesce(c, F.array().cast(hits.schema[c].dataType)).alias(c) for c in ("hits", "items")]).alias("_found"))
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", item_id: str = "item_id",
                        item_text: str = "text", window: int = 13, share: float = 0.05,
                        words_per_pass: int = WORDS_PER_PASS) -> DataFrame:
@@ -132,23 +154,23 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, text: str = "te
 
     A null or empty text has no words and is clean. Null or wordless items
     have no patterns; an item without an id still hits words. Items with the
-    same id count once. An empty benchmark leaves every text clean.
+    same id count once. An empty benchmark leaves every text clean. One of more
+    than ``words_per_pass`` words is searched in passes, whose hits are written
+    to the session's checkpoint folder.
     """
-    spark = docs.sparkSession
-    passes = [_search(spark.sparkContext.broadcast(search_tables(block, window)))(F.col(text))
-              for block in _passes(benchmark, item_id, item_text, words_per_pass)]
-    passes = passes or [_search(spark.sparkContext.broadcast([]))(F.col(text))]
-    names = [f"_found_{i}" for i in range(len(passes))]
-    found = docs.withColumns(dict(zip(names, passes)))
-    hits, items = (F.flatten(F.array(*[F.col(n)[field] for n in names])) for field in ("hits", "items"))
-    if len(names) > 1:
-        hits = _merge_spans(hits)
-    n_words = F.col(names[0])["n_words"]
+    blocks = _passes(benchmark, item_id, item_text, words_per_pass)
+    first, second = next(blocks, []), next(blocks, None)
+    if second is None:
+        tables = docs.sparkSession.sparkContext.broadcast(search_tables(first, window))
+        found, hits = docs.withColumn("_found", _search(tables)(F.col(text))), F.col("_found.hits")
+    else:
+        found, hits = _search_blocks(docs, text, chain([first, second], blocks), window), _merge_spans(F.col("_found.hits"))
+    n_words, items = F.col("_found.n_words"), F.col("_found.items")
     n_hit = F.aggregate(hits, F.lit(0).cast("long"), lambda n, s: n + s["past"] - s["first"])
     return found.withColumn("contamination", F.struct(
         n_words.alias("n_words"), n_hit.alias("n_hit"), hits.alias("hits"),
         F.array_sort(F.array_distinct(items)).alias("items"),
-        ((n_hit > 0) & (n_hit / F.greatest(n_words, F.lit(1)) >= share)).alias("contaminated"))).drop(*names)
+        ((n_hit > 0) & (n_hit / F.greatest(n_words, F.lit(1)) >= share)).alias("contaminated"))).drop("_found")
 
 
 def _merge_spans(spans: Column) -> Column:

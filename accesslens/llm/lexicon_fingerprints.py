@@ -57,14 +57,14 @@ def lexicon_fingerprints(docs: DataFrame, lexicon: DataFrame, *, keys: list[str]
     """
     rows = docs.select(*keys, distinct_terms(F.col(text)).alias("terms"))
     # Computed below the explode, so that no exploded row carries the terms.
-    rows = rows.withColumn("_whole", F.when(F.size("terms") > 0, F.xxhash64("terms")).otherwise(F.lit(0)))
+    rows = rows.withColumn("_whole", F.when(F.size("terms") > 0, F.hash("terms")).otherwise(F.lit(0)))
     # The term 0 stands for the text itself, so that texts without known terms stay.
     known = lexicon.union(lexicon.sparkSession.range(1))
     known = bounded_broadcast(known, DEFAULT_CONFIG.max_broadcast_rows, same_rows_as=lexicon)
     rows = rows.select(*keys, "_whole", F.explode(F.array_append("terms", F.lit(0).cast("long"))).alias("term")).join(known, "term")
-    drawn = rows.select(*keys, "_whole", *[F.when(F.col("term") != 0, F.xxhash64("term", F.lit(k))).alias(f"_{k}")
+    drawn = rows.select(*keys, "_whole", *[F.when(F.col("term") != 0, F.hash("term", F.lit(k))).alias(f"_{k}")
                                            for k in range(_DRAWS)])
-    subsets = [F.coalesce(F.bit_xor(F.when(F.shiftrightunsigned(f"_{k}", 64 - 2 * size) == 0, F.col(f"_{k}"))), F.lit(0))
+    subsets = [F.coalesce(F.bit_xor(F.when(F.shiftrightunsigned(f"_{k}", 32 - 2 * size) == 0, F.col(f"_{k}"))), F.lit(0))
                for size in _SIZES for k in range(_DRAWS)]
     hashed = drawn.groupBy(*keys, "_whole").agg(*[s.alias(f"s{i}") for i, s in enumerate(subsets)])
     return hashed.select(*keys, F.array("_whole", *[f"s{i}" for i in range(len(subsets))]).alias("fingerprint"))

@@ -113,7 +113,7 @@ def test_fingerprints(spark):
     found = {x["id"]: x["fingerprint"] for x in lexicons.lexicon_fingerprints(docs, lexicon, keys=["id"]).collect()}
     assert len(found) == len(texts) and found[60] == found[0] and found[61] == found[1] and found[63] == found[64] == [0] * 65
     pairs = [(0, 60), (2, 62), (3, 4), (65, 66), (63, 64), (63, 3)]
-    rows = spark.createDataFrame([(i, found[a], found[b]) for i, (a, b) in enumerate(pairs)], "i int, a array<long>, b array<long>")
+    rows = spark.createDataFrame([(i, found[a], found[b]) for i, (a, b) in enumerate(pairs)], "i int, a array<int>, b array<int>")
     like = {x["i"]: x["n"] for x in rows.select("i", lexicons.likeness(F.col("a"), F.col("b")).alias("n")).collect()}
     assert like[0] == like[4] == 1 and like[2] < 0.3 < like[1] <= 1 and like[3] == like[5] == 0
     assert lexicons.lexicon_fingerprints(docs.limit(0), lexicons.build_lexicon(docs.limit(0)), keys=["id"]).count() == 0

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import chain
+from operator import add
 from typing import Mapping
 
 from pyspark.sql import Column
@@ -32,15 +34,19 @@ def size_points(col: str, cfg: RiskConfig = DEFAULT_CONFIG) -> Column:
     return F.when(F.isnan(size), F.lit(0)).otherwise(expr.otherwise(F.lit(0)))
 
 
+def rule_points(cfg: RiskConfig = DEFAULT_CONFIG) -> dict[str, Column]:
+    """The points an event gets for each rule, by the rule's name."""
+    return {
+        "sensitivity": lookup_points(cfg.sensitivity_points, "sensitivity_level"),
+        "action": lookup_points(cfg.action_points, "action"),
+        "location": lookup_points(cfg.location_points, "location"),
+        "after_hours": flag_points("is_after_hours", cfg.after_hours_points),
+        "weekend": flag_points("is_weekend", cfg.weekend_points),
+        "failed": flag_points("access_failed", cfg.failed_points),
+        "size": size_points("download_size_mb", cfg),
+    }
+
+
 def rule_score(cfg: RiskConfig = DEFAULT_CONFIG) -> Column:
-    """``min(cap, sensitivity + action + location + flags + size)`` as an int."""
-    total = (
-        lookup_points(cfg.sensitivity_points, "sensitivity_level")
-        + lookup_points(cfg.action_points, "action")
-        + lookup_points(cfg.location_points, "location")
-        + flag_points("is_after_hours", cfg.after_hours_points)
-        + flag_points("is_weekend", cfg.weekend_points)
-        + flag_points("access_failed", cfg.failed_points)
-        + size_points("download_size_mb", cfg)
-    )
-    return F.least(F.lit(cfg.score_cap), total).cast("int")
+    """``min(cap, sum of all rule points)`` as an int."""
+    return F.least(F.lit(cfg.score_cap), reduce(add, rule_points(cfg).values())).cast("int")

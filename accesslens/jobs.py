@@ -31,6 +31,7 @@ from accesslens.plans import dashboards as V
 from accesslens.plans import investigations as Q
 from accesslens.plans import pipeline as P
 from accesslens.plans import sessions
+from accesslens.plans.explanations import risk_explanations as explain_scores
 from accesslens.plans.library import refresh_dashboard, run_query_library
 from accesslens.plans.store import StoredRun, rewrite_run, stored_run
 from accesslens.schemas import PROFILE_COLUMNS
@@ -295,6 +296,12 @@ def access_sessions(spark, data_dir):
     return sessions.access_sessions(_stored(spark, data_dir).scored)
 
 
+def risk_explanations(spark, data_dir):
+    """How many points each rule and each model feature contributes to every employee's score."""
+    r = _stored(spark, data_dir)
+    return explain_scores(r.scored, r.roster, r.accounts)
+
+
 def query_library_run(spark, data_dir):
     """Every investigation query over the written outputs; one result folder per query."""
     t = _tables(spark, data_dir)

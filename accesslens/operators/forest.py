@@ -25,8 +25,8 @@ Plan:
    at one row, with no varying feature, or at the depth limit
    ``ceil(log2(psi))``.
 3. Score. The node table (at most ``trees * (2^(depth+1) - 1)`` rows) is
-   broadcast, and ``mapInPandas`` walks all trees for a batch of accounts at
-   once with NumPy: ``h = depth + c(leaf size)``, ``s = 2^(-mean(h) / c(psi))``.
+   broadcast, and a pandas UDF over the features walks all trees for a batch of
+   accounts at once with NumPy: ``h = depth + c(leaf size)``, ``s = 2^(-mean(h) / c(psi))``.
 
 Splits are uniform within a feature's range inside the node, so any
 per-feature affine map, z-scoring included, leaves every tree's partition of
@@ -247,27 +247,15 @@ def collect_model(nodes: DataFrame, n: int, cfg: RiskConfig = DEFAULT_CONFIG) ->
 def isolation_scores(profiles: DataFrame, model: IsolationForestModel,
                      cfg: RiskConfig = DEFAULT_CONFIG, keep: tuple[str, ...] = ()) -> DataFrame:
     """``employee_id``, the ``keep`` columns and ``isolation_score`` for every account."""
-    spark = profiles.sparkSession
-    shared = spark.sparkContext.broadcast(model.arrays())
-    feats = list(cfg.forest_features)
-    keep = tuple(c for c in keep if c != "employee_id")
-    base = profiles.select("employee_id", *keep,
-                           *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"_f_{c}")
-                             for c in feats])
-    out_fields = [base.schema["employee_id"]] + [base.schema[c] for c in keep] + [
-        T.StructField("isolation_score", T.DoubleType())]
-    out_schema = T.StructType(out_fields)
-    fcols = [f"_f_{c}" for c in feats]
-
-    def score(batches):
-        m = shared.value
-        for pdf in batches:
-            x = pdf[fcols].to_numpy(dtype=np.float64)
-            out = pdf[["employee_id", *keep]].copy()
-            out["isolation_score"] = forest_scores(m, x) if len(pdf) else np.zeros(0)
-            yield out
-
-    return base.mapInPandas(score, out_schema)
+    shared = profiles.sparkSession.sparkContext.broadcast(model.arrays())
+
+    def score(*columns: pd.Series) -> pd.Series:
+        return pd.Series(forest_scores(shared.value, np.stack([c.to_numpy(dtype=np.float64) for c in columns], axis=1)))
+
+    # Only the features pass through Python; the kept columns stay in the JVM.
+    features = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in cfg.forest_features]
+    return profiles.select("employee_id", *[c for c in keep if c != "employee_id"],
+                           F.pandas_udf(score, "double")(*features).alias("isolation_score"))
 
 
 def anomaly_scores(profiles: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG,

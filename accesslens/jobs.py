@@ -31,6 +31,7 @@ from accesslens.plans import dashboards as V
 from accesslens.plans import investigations as Q
 from accesslens.plans import pipeline as P
 from accesslens.plans import sessions
+from accesslens.plans.deliveries import ScoredDeliveries, score_monthly
 from accesslens.plans.explanations import risk_explanations as explain_scores
 from accesslens.plans.library import refresh_dashboard, run_query_library
 from accesslens.plans.store import StoredRun, rewrite_run, stored_run
@@ -302,6 +303,12 @@ def risk_explanations(spark, data_dir):
     return explain_scores(r.scored, r.roster, r.accounts)
 
 
+def incremental_scoring(spark, data_dir):
+    """Every account's risk after each month; months scored by an earlier call are not read again."""
+    folder = os.path.join(shared_folder(spark, "deliveries", data_dir), f"v{__version__}")
+    return score_monthly(_tables(spark, data_dir).access_logs, ScoredDeliveries(spark, folder))
+
+
 def query_library_run(spark, data_dir):
     """Every investigation query over the written outputs; one result folder per query."""
     t = _tables(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.config import DEFAULT_CONFIG, RiskConfig
@@ -16,36 +16,65 @@ def score_events(events: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFra
     return events.withColumn("rule_score", rule_score(cfg))
 
 
+def _eq(column: str, value: str) -> Column:
+    return F.col(column) == F.lit(value)
+
+
+def _added() -> dict[str, Column]:
+    """Profile columns that add up over disjoint sets of events."""
+    return {
+        "total_events": F.count(F.lit(1)),
+        "after_hours_events": count_where(F.col("is_after_hours")),
+        "weekend_events": count_where(F.col("is_weekend")),
+        "failed_attempts": count_where(F.col("access_failed")),
+        "total_download_mb": sum_or_zero("download_size_mb"),
+        "highly_conf_accesses": count_where(_eq("sensitivity_level", "Highly Confidential")),
+        "foreign_ip_events": count_where(_eq("location", "Foreign_IP")),
+        "proxy_events": count_where(_eq("location", "Proxy")),
+        "delete_events": count_where(_eq("action", "DELETE")),
+        "share_events": count_where(_eq("action", "SHARE")),
+        "sum_rule_score": F.sum("rule_score").cast("bigint"),
+    }
+
+
+def _largest() -> dict[str, Column]:
+    """Profile columns of which the largest counts."""
+    return {"max_single_download_mb": F.max("download_size_mb"), "max_rule_score": F.max("rule_score")}
+
+
+def _named(columns: dict[str, Column]) -> list[Column]:
+    return [c.alias(name) for name, c in columns.items()]
+
+
 def employee_aggregates(scored: DataFrame) -> DataFrame:
     """One behaviour profile per non-null employee_id in the scored log.
 
     A single grouped aggregation; partial aggregation before the shuffle
     keeps a busy account from landing whole in one task.
     """
-    def eq(c: str, v: str):
-        return F.col(c) == F.lit(v)
-
-    profiles = (
-        scored.filter(F.col("employee_id").isNotNull())
-        .groupBy("employee_id")
-        .agg(
-            F.count(F.lit(1)).alias("total_events"),
-            count_where(F.col("is_after_hours")).alias("after_hours_events"),
-            count_where(F.col("is_weekend")).alias("weekend_events"),
-            count_where(F.col("access_failed")).alias("failed_attempts"),
-            sum_or_zero("download_size_mb").alias("total_download_mb"),
-            F.max("download_size_mb").alias("max_single_download_mb"),
-            count_where(eq("sensitivity_level", "Highly Confidential")).alias("highly_conf_accesses"),
-            count_where(eq("location", "Foreign_IP")).alias("foreign_ip_events"),
-            count_where(eq("location", "Proxy")).alias("proxy_events"),
-            count_where(eq("action", "DELETE")).alias("delete_events"),
-            count_where(eq("action", "SHARE")).alias("share_events"),
-            F.countDistinct("resource_type").alias("unique_resources"),
-            F.avg("rule_score").alias("avg_rule_score"),
-            F.max("rule_score").alias("max_rule_score"),
-            F.sum("rule_score").cast("bigint").alias("sum_rule_score"),
-        )
-    )
+    profiles = (scored.where(F.col("employee_id").isNotNull()).groupBy("employee_id")
+                .agg(*_named(_added()), *_named(_largest()), F.countDistinct("resource_type").alias("unique_resources"),
+                     F.avg("rule_score").alias("avg_rule_score")))
+    return behaviour_ratios(profiles).select("employee_id", *PROFILE_COLUMNS)
+
+
+def account_sums(scored: DataFrame) -> DataFrame:
+    """What :func:`employee_aggregates` needs of some events, in a form that adds up over deliveries."""
+    return (scored.where(F.col("employee_id").isNotNull()).groupBy("employee_id")
+            .agg(*_named(_added()), *_named(_largest()), F.collect_set("resource_type").alias("resource_types")))
+
+
+def merge_account_sums(sums: DataFrame) -> DataFrame:
+    """One row per account from the sums of several deliveries."""
+    return sums.groupBy("employee_id").agg(
+        *[F.sum(c).alias(c) for c in _added()], *[F.max(c).alias(c) for c in _largest()],
+        F.array_distinct(F.flatten(F.collect_list("resource_types"))).alias("resource_types"))
+
+
+def profiles_of_sums(sums: DataFrame) -> DataFrame:
+    """The behaviour profiles of merged sums, as :func:`employee_aggregates` gives them for all events."""
+    profiles = sums.withColumns({"unique_resources": F.size("resource_types").cast("bigint"),
+                                 "avg_rule_score": F.col("sum_rule_score") / F.col("total_events")})
     return behaviour_ratios(profiles).select("employee_id", *PROFILE_COLUMNS)
 
 

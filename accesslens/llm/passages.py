@@ -1,10 +1,9 @@
 """Remove passages that already occur earlier in the corpus, byte for byte.
 
 A byte goes if some string of ``length`` bytes that covers it also starts
-earlier: in a document with a smaller id, or further up in the same one. In
-the manner of difference-cover suffix sorting, a sample of the positions is
-sorted and named first, and only what the names leave open is compared by
-its full prefix:
+earlier: in a document with a smaller id, or further up in the same one. A
+sample of the positions is sorted and named first, and only what the names
+leave open is compared by its full prefix:
 
 1. Sample. Each ``length``-byte window picks the least of its shorter grams
    by a hash, so equal windows pick the same place within them. Consecutive
@@ -28,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accesslens.sources.materialize import materialize
@@ -199,20 +198,37 @@ def _remove(ranges: list[tuple[int, int]], text: bytes) -> tuple[int, int, bytes
     return len(text) - len(left), runs, left
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """(doc_id, text, doc) without repeated rows; ``doc`` is the id, or a number of its own for further texts of one id."""
+    shared = materialize(rows.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"), "shared_ids")
+    if shared.isEmpty():
+        return rows.withColumn("doc", F.col("doc_id"))
+    last = rows.agg(F.max("doc_id")).first()[0]
+    place = Window.partitionBy("doc_id").orderBy("text")
+    several = (rows.join(shared, "doc_id").distinct().withColumn("place", F.row_number().over(place))
+               .withColumn("own", F.monotonically_increasing_id()))
+    # Written, since these numbers depend on how the rows are dealt out.
+    several = materialize(several, "shared_id_texts")
+    doc = F.when(F.col("place") == 1, F.col("doc_id")).otherwise(F.col("own") + (last + 1))
+    return rows.join(shared, "doc_id", "left_anti").withColumn("doc", F.col("doc_id")).unionByName(
+        several.select("doc_id", "text", doc.alias("doc")))
+
+
 def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", length: int = 100,
                    bytes_per_bucket: int = 8_000_000) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept, kept_sha256) for every document with an id.
 
     ``kept`` is what remains of the UTF-8 text, as bytes; ``n_spans`` counts
     the runs removed. Null texts count as empty. Texts shorter than
-    ``length`` bytes keep everything. Ids must be unique: rows that share
-    one are taken for the same document.
+    ``length`` bytes keep everything. Rows that repeat an id and its text count
+    once. Of an id with several texts, each has a row; all but one of them
+    count as later than every other document.
     """
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: zlib.compress((t or "").encode("utf-8", "replace")))
 
-    rows = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"))
+    rows = _numbered(docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")))
     total = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = max(16, total // bytes_per_bucket)
     long_enough = rows.where(F.octet_length("text") >= length)
@@ -222,7 +238,7 @@ def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     named = materialize(blocks.repartition(buckets, "bucket").mapInPandas(_gather(length), _MARKS), "repeats")
 
     ranges = F.collect_list(F.struct("start", "past")).alias("ranges")
-    texts = rows.select("doc", packed("text").alias("packed"))
+    texts = rows.select("doc", "doc_id", packed("text").alias("packed"))
     unsure = named.where(~F.col("settled")).groupBy("doc").agg(ranges)
     windows = texts.join(unsure, "doc").select("doc", "packed", "ranges").mapInPandas(
         _spread(lambda r: all_windows(r.doc, zlib.decompress(r.packed), [(x["start"], x["past"]) for x in r.ranges], length),
@@ -240,5 +256,5 @@ def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
             out.append((len(data), removed, runs, left, hashlib.sha256(left).hexdigest()))
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
 
-    found = texts.join(repeated, "doc", "left").select(F.col("doc").alias("doc_id"), rest("packed", "ranges").alias("rest"))
+    found = texts.join(repeated, "doc", "left").select("doc_id", rest("packed", "ranges").alias("rest"))
     return found.select("doc_id", "rest.*")

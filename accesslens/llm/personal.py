@@ -53,7 +53,8 @@ _TWINS = _lookalikes()
 _BEYOND_LATIN = re.compile("[\u0370-\U0010ffff]")
 _DIGIT_OF = {name: str(d) for d, names in enumerate(_DIGITS) for name in names.split()}
 _NAME = "(?:" + "|".join(sorted(_DIGIT_OF, key=len, reverse=True)) + ")"
-_OPEN, _CLOSE = r"[ \t]*[\[({<][ \t]*", r"[ \t]*[\])}>][ \t]*"
+# Blanks before a bracket are tried from their first one only, so a long run of blanks is read once.
+_OPEN, _CLOSE = r"(?:(?<![ \t])[ \t]++)?[\[({<][ \t]*+", r"[ \t]*+[\])}>][ \t]*+"
 _LABELS = r"[a-z0-9-]+(?:\.[a-z0-9-]+)*"
 _AT_DOMAIN = rf"[ ]at[ ](?={_LABELS}\.[a-z])"
 _DISGUISE = re.compile(

@@ -32,10 +32,18 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def _without_dots(path: Column) -> Column:
+    """The path with ``.`` and ``..`` resolved; ``..`` at the top stays there."""
+    steps = F.split(F.regexp_replace(path, r"(?s)(?<=/)(\.\.?)$", "$1/").substr(F.lit(2), F.length(path) + 1), "/")
+    kept = F.aggregate(steps, F.array().cast("array<string>"), lambda done, step: F.when(
+        step == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0)))).when(step == ".", done).otherwise(F.array_append(done, step)))
+    return F.when(path.rlike(r"/\.\.?(/|$)"), F.concat(F.lit("/"), F.array_join(kept, "/"))).otherwise(path)
+
+
 def page_key(url: Column) -> Column:
     """Address of a page whatever the scheme and fragment; null without a host."""
     query = F.regexp_extract(url, r"(?s)^[^#]*?(\?[^#]*)", 1)
-    path = F.when(path_of(url) == "", "/").otherwise(path_of(url))
+    path = F.when(path_of(url) == "", "/").otherwise(_without_dots(path_of(url)))
     return F.when(host_of(url) != "", F.concat(F.lit("//"), host_of(url), path, query))
 
 
@@ -55,19 +63,33 @@ def matching_rule(host: Column, path: Column, allow: Sequence[str], block: Seque
     return F.coalesce(*fits, none)
 
 
+def _attribute(tag: Column, name: str) -> Column:
+    """Value of an attribute, quoted or not; empty if missing."""
+    value = F.regexp_extract(tag, rf"""(?is)(?<![\w-]){name}\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", 1)
+    return F.trim(F.regexp_replace(value, r"""^["']|["']$""", ""))
+
+
+def _decoded(text: Column) -> Column:
+    """Character references that addresses use, named or numeric, as plain characters; the ampersand last."""
+    names = {"/": "sol", ":": "colon", "?": "quest", "=": "equals", ".": "period", "'": "apos", '"': "quot", "&": "amp"}
+    for c, name in names.items():
+        text = F.regexp_replace(text, rf"(?i)&(?:{name}|#0*{ord(c)}|#x0*{ord(c):x});", c)
+    return text
+
+
 def html_targets(url: Column, html: Column) -> Column:
     """Array of the absolute addresses that a page's canonical link and its refresh redirect name."""
-    def attribute(tag: Column, name: str) -> Column:
-        return F.regexp_extract(tag, rf"""(?is)\b{name}\s*=\s*["']?([^"'>]*)""", 1)
-
     tags = F.regexp_extract_all(html, F.lit(r"(?is)(<(?:link|meta)\b[^>]*(?:canonical|refresh)[^>]*>)"), F.lit(1))
-    target = F.transform(tags, lambda t: F.trim(
-        F.when(F.lower(attribute(t, "rel")) == "canonical", F.regexp_extract(t, r"""(?is)\bhref\s*=\s*["']?([^"'\s>]*)""", 1))
-        .when(F.lower(attribute(t, "http-equiv")) == "refresh", F.regexp_extract(t, r"""(?is)\burl\s*=\s*["']?([^"'\s>]*)""", 1))))
+    target = F.transform(tags, lambda t: _decoded(
+        F.when(F.lower(_attribute(t, "rel")) == "canonical", _attribute(t, "href"))
+        .when(F.lower(_attribute(t, "http-equiv")) == "refresh",
+              F.regexp_extract(_attribute(t, "content"), r"""(?is)\burl\s*=\s*["']?([^"'\s]*)""", 1))))
     root = F.concat(F.lit("http://"), host_of(url))
-    absolute = F.transform(target, lambda t: F.when(t.contains("://"), t).when(t.startswith("//"), F.concat(F.lit("http:"), t))
-                           .when(t.startswith("/"), F.concat(root, t))
-                           .when(t != "", F.concat(root, F.regexp_extract(path_of(url), r"(?s)^(.*/)?", 1), t)))
+    absolute = F.transform(target, lambda t: F.when(t.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), t)
+                           .when(t.startswith("//"), F.concat(F.lit("http:"), t)).when(t.startswith("/"), F.concat(root, t))
+                           .when(t.startswith("?"), F.concat(root, path_of(url), t))
+                           .when(t != "", F.concat(root, F.when(path_of(url) == "", "/").otherwise(
+                               F.regexp_extract(path_of(url), r"(?s)^(.*/)?", 1)), t)))
     return F.filter(absolute, lambda t: t.isNotNull())
 
 

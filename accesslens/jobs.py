@@ -30,7 +30,7 @@ from accesslens.operators import forest, prepare, profiles
 from accesslens.plans import dashboards as V
 from accesslens.plans import investigations as Q
 from accesslens.plans import pipeline as P
-from accesslens.plans import sessions
+from accesslens.plans import baselines, locations, routing, sessions, takeovers
 from accesslens.plans.deliveries import ScoredDeliveries, score_monthly
 from accesslens.plans.explanations import risk_explanations as explain_scores
 from accesslens.plans.library import refresh_dashboard, run_query_library
@@ -309,6 +309,24 @@ def incremental_scoring(spark, data_dir):
     return score_monthly(_tables(spark, data_dir).access_logs, ScoredDeliveries(spark, folder))
 
 
+def role_baselines(spark, data_dir):
+    r = _stored(spark, data_dir)
+    return baselines.role_baselines(r.scored, r.roster)
+
+
+def account_takeovers(spark, data_dir):
+    return takeovers.account_takeovers(_stored(spark, data_dir).scored)
+
+
+def concurrent_locations(spark, data_dir):
+    return locations.concurrent_locations(_stored(spark, data_dir).scored)
+
+
+def alert_routing(spark, data_dir):
+    r = _stored(spark, data_dir)
+    return routing.alert_routing(V.active_alerts(r.scored, r.roster, r.risk_scores), r.roster)
+
+
 def query_library_run(spark, data_dir):
     """Every investigation query over the written outputs; one result folder per query."""
     t = _tables(spark, data_dir)

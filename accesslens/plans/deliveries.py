@@ -83,7 +83,8 @@ class ScoredDeliveries:
         new = distinct_events(events.select(*LOG_COLUMNS))
         shared = [r for r in record if first is not None and r["first"] is not None and r["first"] <= last and first <= r["last"]]
         if shared:
-            between = F.col("timestamp").between(F.lit(first), F.lit(last))
+            # As text, since a plain literal would be read in the session's time zone.
+            between = F.col("timestamp").between(*[F.lit(str(t)).cast("timestamp_ntz") for t in (first, last)])
             new = new.subtract(self._read(shared, "scored").where(between).select(*LOG_COLUMNS))
         score_events(new, cfg).write.parquet(os.path.join(target, "scored"))
 
@@ -109,11 +110,12 @@ def score_monthly(logs: DataFrame, history: ScoredDeliveries, cfg: RiskConfig =
     avg_rule_score, max_rule_score, anomaly_score, final_risk_score,
     risk_level) for every month and every account known by then.
     """
-    month = F.date_trunc("month", "timestamp").cast("timestamp_ntz")
+    month = F.trunc(F.to_date("timestamp"), "month")
     months = sorted(r[0] for r in logs.where("timestamp IS NOT NULL").select(month).distinct().collect())
     for start in months:
         # A range on the stored column, so the scan can skip row groups of other months.
-        events = logs.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.add_months(F.lit(start.date()), 1)))
+        first, past = F.lit(start).cast("timestamp_ntz"), F.add_months(F.lit(start), 1).cast("timestamp_ntz")
+        events = logs.where((F.col("timestamp") >= first) & (F.col("timestamp") < past))
         history.add(start.strftime("%Y-%m"), events, cfg)
     columns = ["employee_id", "total_events", "total_download_mb", "avg_rule_score", "max_rule_score",
                "anomaly_score", "final_risk_score", "risk_level"]

@@ -25,8 +25,9 @@ from accesslens.sources.materialize import materialize
 _TO_WORDS = bytes(ord(chr(b).lower()) if chr(b).isascii() and chr(b).isalnum() else b if b >= 0x80 else 0x20
                   for b in range(256))
 
-#: Most benchmark words whose patterns are broadcast at once; larger benchmarks are searched in several passes.
-WORDS_PER_PASS = 2_000_000
+#: Most benchmark words whose patterns are broadcast at once, at about 1.1 KB a word in every Python worker;
+#: larger benchmarks are searched in several passes.
+WORDS_PER_PASS = 250_000
 
 HITS = "n_words long, hits array<struct<first:int,past:int>>, items array<string>"
 

@@ -80,13 +80,14 @@ def assign_shards(docs: DataFrame, shards: int, *, doc_id: str = "doc_id", sourc
 def shard_documents(docs: DataFrame, shards: int, *, doc_id: str = "doc_id", **settings) -> DataFrame:
     """``docs`` with the columns ``shard`` and ``slot``; existing columns of these names are replaced.
 
-    Slots are worked out on the ids alone and joined back, so texts move
-    once. Rows that share an id are paired with the id's slots one to one.
+    Slots are worked out on the ids alone and joined back by a hash of the id,
+    which then also numbers the rows of one id, so texts move once. Rows that
+    share an id are paired with its slots one to one.
     """
     docs = docs.drop("shard", "slot")
-    slots = assign_shards(docs, shards, doc_id=doc_id, **settings).select(F.col(doc_id).alias("of"), "shard", "slot")
-    slots = slots.withColumn("turn", F.row_number().over(Window.partitionBy("of").orderBy("shard", "slot")))
-    rows = docs.select(F.struct("*").alias("doc"), F.col(doc_id).alias("id"))
-    rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("id").orderBy("id")))
-    return (rows.join(slots, F.col("id").eqNullSafe(F.col("of")) & (F.col("copy") == F.col("turn")))
-            .select("doc.*", "shard", "slot"))
+    key = F.xxhash64(F.col(doc_id)).alias("key")
+    places = (assign_shards(docs, shards, doc_id=doc_id, **settings).groupBy(key)
+              .agg(F.sort_array(F.collect_list(F.struct("shard", "slot"))).alias("places")))
+    rows = docs.select(F.struct("*").alias("doc"), key).join(places, "key")
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return rows.withColumn("place", F.get("places", copy - 1)).select("doc.*", "place.shard", "place.slot")

@@ -199,13 +199,13 @@ def _remove(ranges: list[tuple[int, int]], text: bytes) -> tuple[int, int, bytes
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
-    """(doc_id, text, doc) without repeated rows; ``doc`` is the id, or a number of its own for further texts of one id."""
+    """(doc_id, text, doc): ``doc`` is the id, or a number of its own for further rows of one id."""
     shared = materialize(rows.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"), "shared_ids")
     if shared.isEmpty():
         return rows.withColumn("doc", F.col("doc_id"))
     last = rows.agg(F.max("doc_id")).first()[0]
     place = Window.partitionBy("doc_id").orderBy("text")
-    several = (rows.join(shared, "doc_id").distinct().withColumn("place", F.row_number().over(place))
+    several = (rows.join(shared, "doc_id").withColumn("place", F.row_number().over(place))
                .withColumn("own", F.monotonically_increasing_id()))
     # Written, since these numbers depend on how the rows are dealt out.
     several = materialize(several, "shared_id_texts")
@@ -220,9 +220,9 @@ def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
 
     ``kept`` is what remains of the UTF-8 text, as bytes; ``n_spans`` counts
     the runs removed. Null texts count as empty. Texts shorter than
-    ``length`` bytes keep everything. Rows that repeat an id and its text count
-    once. Of an id with several texts, each has a row; all but one of them
-    count as later than every other document.
+    ``length`` bytes keep everything. Of rows that share an id, all but the
+    first by text count as later than every other document. So of repeated
+    rows one keeps the text.
     """
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:

@@ -44,7 +44,7 @@ def test_repeated_rows_keep_their_text_once(spark):
     rows = [(1, one), (1, one), (2, shared), (2, shared + own), (3, prose(150)), (4, one + "!"), (None, one)]
     found = passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     kept = sorted((x["doc_id"], bytes(x["kept"]).decode()) for x in found)
-    assert kept == sorted([(1, one), (2, shared), (2, own), (3, rows[4][1]), (4, "!")])
+    assert kept == sorted([(1, one), (1, ""), (2, shared), (2, own), (3, rows[4][1]), (4, "!")])
 
 
 def test_long_runs_of_blanks_take_linear_time():

@@ -42,6 +42,7 @@ from accesslens.sources.readers import AccessTables
 from accesslens.streaming import jobs as S
 
 AUDITED_EMPLOYEE = "EMP00100007"
+TREND_DAYS = 30
 SLICE = dict(start=dt.datetime(2024, 3, 1), end=dt.datetime(2024, 6, 1),
              departments=["Finance", "HR"], name_contains="ka")
 
@@ -181,7 +182,7 @@ def risk_distribution(spark, data_dir):
 
 
 def daily_trend(spark, data_dir):
-    return Q.daily_trend(_stored(spark, data_dir).scored)
+    return Q.daily_trend(_stored(spark, data_dir).scored_on_latest(TREND_DAYS), TREND_DAYS)
 
 
 def top_risk_employees(spark, data_dir):
@@ -266,7 +267,7 @@ def weekly_change(spark, data_dir):
 
 def audit_trail(spark, data_dir):
     run = _stored(spark, data_dir)
-    return Q.audit_trail(run.scored, run.risk_scores, AUDITED_EMPLOYEE)
+    return Q.audit_trail(run.scored_of(AUDITED_EMPLOYEE), run.risk_scores, AUDITED_EMPLOYEE)
 
 
 def peer_comparison(spark, data_dir):
@@ -347,7 +348,7 @@ def employee_measures(spark, data_dir):
 
 def slice_access_logs(spark, data_dir):
     r = _stored(spark, data_dir)
-    return V.slice_access_logs(r.events(), r.roster, **SLICE)
+    return V.slice_access_logs(r.scored_between(SLICE["start"], SLICE["end"]), r.roster, **SLICE)
 
 
 def event_breakdown(spark, data_dir):

@@ -22,13 +22,18 @@ Layout of ``<base>/<fingerprint>/``:
 * ``published``: one row per finished run; the latest counts.
 * ``<run>/account_risk``: one row per profiled account, roster or not, with its
   profile, anomaly result, final score and level.
+* ``<run>/days``: one row per stored date with its number of events.
 * ``<run>/outputs/``: the four output tables of the scoring run with their
   manifest, as written by :func:`accesslens.sources.outputs.write_outputs`.
+  The enriched log is laid out by month and group of accounts (see
+  :mod:`accesslens.sources.event_layout`), so trends, time slices and audit
+  trails open only the folders they need.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+import datetime as dt
 import hashlib
 import os
 import threading
@@ -37,17 +42,18 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from accesslens import __version__
 from accesslens.config import DEFAULT_CONFIG, RiskConfig
 from accesslens.plans.pipeline import ScoringRun, output_tables, run_scoring
-from accesslens.schemas import LOG_COLUMNS
-from accesslens.sources import outputs
+from accesslens.schemas import ENRICHED_LOGS, LOG_COLUMNS
+from accesslens.sources import event_layout, outputs
 from accesslens.sources.readers import AccessTables
 
 # Bumped whenever the layout of the stored tables changes; the library's own
 # version covers changes in how they are computed.
-STORE_VERSION = "1"
+STORE_VERSION = "2"
 
 # Queries of one application may run from several threads; a lock per run
 # folder lets one of them build the run while the others wait for it.
@@ -95,11 +101,29 @@ class StoredRun:
     accounts: DataFrame       # one row per profiled account
     risk_scores: DataFrame    # one row per roster employee
     outputs: dict[str, DataFrame]
+    log: DataFrame            # the enriched log with its layout columns
+    account_groups: int
 
     def events(self) -> DataFrame:
         """The distinct events with their 19 stored columns."""
         return self.scored.select(*LOG_COLUMNS)
 
+    def scored_between(self, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
+        """The scored events with start <= timestamp < end, read from the months in that range alone."""
+        return self.log.where(event_layout.in_time_range(start, end)).select(*self.scored.columns)
+
+    def scored_of(self, employee_id: str) -> DataFrame:
+        """The scored events of one account, read from its group of accounts alone."""
+        return self.log.where(event_layout.of_account(employee_id, self.account_groups)).select(*self.scored.columns)
+
+    def scored_on_latest(self, days: int) -> DataFrame:
+        """The scored events on the latest ``days`` stored dates; all events if there are fewer dates."""
+        dates = self.log.sparkSession.read.parquet(os.path.join(self.folder, "days")).where(F.col("date").isNotNull())
+        found, first = dates.orderBy(F.desc("date")).limit(days).agg(F.count(F.lit(1)), F.min("date")).first()
+        if found < days:
+            return self.scored
+        return self.log.where(event_layout.stored_since(first)).select(*self.scored.columns)
+
     def as_run(self) -> ScoringRun:
         return ScoringRun(self.roster, self.scored, self.accounts, self.risk_scores)
 
@@ -126,12 +150,17 @@ def publish_run(run: ScoringRun, folder: str, cfg: RiskConfig = DEFAULT_CONFIG)
 
 
 def write_run(run: ScoringRun, folder: str, cfg: RiskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Write the account table, then the four outputs; the outputs manifest completes the set.
+    """Write the account table and the dates, then the four outputs; the outputs manifest completes the set.
 
     Returns ``(table_name, row_count)`` of the four outputs.
     """
     run.accounts.write.mode("overwrite").parquet(os.path.join(folder, "account_risk"))
-    return outputs.write_outputs(output_tables(run, cfg), os.path.join(folder, "outputs"))
+    run.scored.groupBy("date").agg(F.count(F.lit(1)).alias("events")).write.mode("overwrite").parquet(os.path.join(folder, "days"))
+    tables = output_tables(run, cfg)
+    groups = event_layout.account_groups(run.scored.count())
+    tables["access_logs_enriched"] = event_layout.lay_out(tables["access_logs_enriched"], groups)
+    return outputs.write_outputs(tables, os.path.join(folder, "outputs"), "parquet",
+                                 {"access_logs_enriched": event_layout.LAYOUT.fieldNames()})
 
 
 def _run_folder(tables: AccessTables, base: str, cfg: RiskConfig, input_paths: list[str] | None) -> str:
@@ -143,10 +172,14 @@ def _run_folder(tables: AccessTables, base: str, cfg: RiskConfig, input_paths: l
 def _open(tables: AccessTables, folder: str) -> "StoredRun":
     spark = tables.employees.sparkSession
     roster = tables.roster()
-    loaded = outputs.load_outputs(spark, os.path.join(folder, "outputs"), employees=roster, register=False)
+    written = os.path.join(folder, "outputs")
+    loaded = outputs.load_outputs(spark, written, employees=roster, register=False)
+    log = (spark.read.schema(T.StructType(ENRICHED_LOGS.fields + event_layout.LAYOUT.fields))
+           .parquet(os.path.join(written, "access_logs_enriched")))
+    groups = event_layout.account_groups(outputs.read_manifest(spark, written)["row_counts"]["access_logs_enriched"])
     scored = loaded["access_logs_enriched"].select(*LOG_COLUMNS, "rule_score")
     accounts = spark.read.parquet(os.path.join(folder, "account_risk"))
-    return StoredRun(folder, roster, scored, accounts, loaded["employee_risk_scores"], loaded)
+    return StoredRun(folder, roster, scored, accounts, loaded["employee_risk_scores"], loaded, log, groups)
 
 
 def stored_run(tables: AccessTables, base: str, cfg: RiskConfig = DEFAULT_CONFIG,

@@ -1,5 +1,7 @@
 """Physical plans: filters and columns reach the scan, no Python outside the forest, no cartesian products."""
 
+import re
+
 from accesslens import jobs
 
 
@@ -35,3 +37,9 @@ def test_no_python_or_cartesian_in_queries(spark, sf0001):
 def test_top_n_uses_take_ordered(spark, sf0001):
     text = plan(jobs.top_downloaders(spark, sf0001))
     assert "TakeOrderedAndProject" in text
+
+
+def test_trend_slice_and_trail_read_only_their_folders(spark, sf0001):
+    for name, column in [("daily_trend", "date_month"), ("slice_access_logs", "time_month"), ("audit_trail", "account_group")]:
+        filters = re.findall(r"PartitionFilters: \[(.*?)\], PushedFilters", plan(getattr(jobs, name)(spark, sf0001)))
+        assert any(column in f for f in filters), name

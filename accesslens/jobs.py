@@ -30,7 +30,7 @@ from accesslens.operators import forest, prepare, profiles
 from accesslens.plans import dashboards as V
 from accesslens.plans import investigations as Q
 from accesslens.plans import pipeline as P
-from accesslens.plans import baselines, locations, routing, sessions, takeovers
+from accesslens.plans import activity, baselines, locations, routing, sessions, takeovers
 from accesslens.plans.deliveries import ScoredDeliveries, score_monthly
 from accesslens.plans.explanations import risk_explanations as explain_scores
 from accesslens.plans.library import refresh_dashboard, run_query_library
@@ -323,6 +323,10 @@ def concurrent_locations(spark, data_dir):
     return locations.concurrent_locations(_stored(spark, data_dir).scored)
 
 
+def rolling_active_accounts(spark, data_dir):
+    return activity.rolling_active_accounts(activity.daily_sketches(_stored(spark, data_dir).scored))
+
+
 def alert_routing(spark, data_dir):
     r = _stored(spark, data_dir)
     return routing.alert_routing(V.active_alerts(r.scored, r.roster, r.risk_scores), r.roster)

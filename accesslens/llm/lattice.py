@@ -59,14 +59,7 @@ def nearest_e8(x: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LatticeHash:
-    """Settings of the tables.
-
-    The defaults bring 98 of 100 pairs with cosine 0.9 together and nearly
-    all closer ones, as well as one in 40 pairs of unrelated vectors. Beyond
-    about a million vectors, finer cells cost less: ``LatticeHash(tables=3,
-    groups=2, probes=12, scale=0.5)`` also finds 98 of 100 but compares a
-    quarter of the unrelated pairs.
-    """
+    """Settings of the tables; ``for_rows`` chooses them by the number of vectors."""
 
     tables: int = 3
     groups: int = 1
@@ -95,6 +88,23 @@ class LatticeHash:
         return out
 
 
+#: Up to how many vectors each setting is used. The larger the table, the finer the cells, so a vector is compared with
+#: about a hundred unrelated ones at most. Each setting brings 95 of 100 pairs with cosine 0.9 together, and more of the closer ones.
+_BY_ROWS = [
+    (8_000, LatticeHash()),
+    (60_000, LatticeHash(tables=6, groups=2, scale=0.5)),
+    (500_000, LatticeHash(tables=10, groups=2, scale=0.6)),
+    (2_000_000, LatticeHash(tables=12, groups=3, probes=6, scale=0.5)),
+]
+#: Brings together 8 in a million pairs of unrelated vectors, so beyond 20 million vectors comparisons grow again.
+_FINEST = LatticeHash(tables=24, groups=3, probes=8, scale=0.6)
+
+
+def for_rows(rows: int) -> LatticeHash:
+    """The settings for a table of this many distinct vectors."""
+    return next((hashing for most, hashing in _BY_ROWS if rows <= most), _FINEST)
+
+
 def unit_rows(vectors) -> np.ndarray:
     """Vectors of one length as rows of length 1, in double precision."""
     x = np.array(list(vectors), np.float64)
@@ -163,7 +173,7 @@ def _compare(hashing: LatticeHash, cosine: float, block: int = 512):
 
 
 def near_duplicate_vectors(vectors: DataFrame, *, vec_id: str = "vec_id", vector: str = "embedding",
-                           cosine: float = 0.9, hashing: LatticeHash = LatticeHash(), cell_size: int = 2000,
+                           cosine: float = 0.9, hashing: LatticeHash | None = None, cell_size: int = 2000,
                            rows_per_task: int = 20_000) -> DataFrame:
     """(vec_id, n_links, component_id) for every row with an id.
 
@@ -171,7 +181,8 @@ def near_duplicate_vectors(vectors: DataFrame, *, vec_id: str = "vec_id", vector
     ``component_id`` is the smallest id reachable over such links. Equal
     vectors link to one another and are compared with the others as one.
     Vectors that are null, empty or zero, or hold null or non-finite numbers,
-    link with nothing, nor do vectors of different lengths.
+    link with nothing, nor do vectors of different lengths. Without ``hashing``,
+    the number of distinct vectors decides how fine the cells are.
     """
     rows = vectors.where(F.col(vec_id).isNotNull()).select(
         F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).alias("vector"))
@@ -179,17 +190,19 @@ def near_duplicate_vectors(vectors: DataFrame, *, vec_id: str = "vec_id", vector
     usable = finite & F.exists("vector", lambda v: v != 0)
     distinct = materialize(rows.where(usable).groupBy("vector").agg(
         F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors")
-    placed = materialize(distinct.withColumn("cells", _cells(hashing)("vector")), "cells")
-    members = placed.select("id", "copies", "vector", F.explode(F.array_distinct("cells")).alias("cell"))
-    counts = placed.select(F.explode(F.array_distinct("cells")).alias("cell")).groupBy("cell").count()
-    large = (counts.where(F.col("count") > cell_size)
-             .select("cell", F.ceil(F.col("count") / cell_size).cast("int").alias("parts")))
-    parts = F.coalesce("parts", F.lit(1))
-    part = F.pmod(F.xxhash64(F.lit(1), "id"), parts).cast("int")
-    units = (members.join(large, "cell", "left").withColumn("part", part)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-             .withColumn("unit", F.xxhash64("cell", F.least("part", "other"), F.greatest("part", "other"))))
-    tasks = max(16, placed.count() * hashing.tables * (1 + hashing.probes) // rows_per_task)
+    hashing = hashing or for_rows(distinct.count())
+    placed = materialize(distinct.select("id", _cells(hashing)("vector").alias("cells"))
+                         .select("id", F.explode(F.array_distinct("cells")).alias("cell")), "cells")
+    # A vector alone in a cell meets nobody there, so only shared cells get their vectors.
+    shared = materialize(placed.groupBy("cell").count().where("count > 1")
+                         .select("cell", "count", F.ceil(F.col("count") / cell_size).cast("int").alias("parts")), "shared-cells")
+    meetings = shared.agg(F.coalesce(F.sum(F.col("count") * F.col("parts")), F.lit(0))).first()[0]
+    part = F.pmod(F.xxhash64(F.lit(1), "id"), "parts").cast("int")
+    units = (placed.join(shared, "cell").withColumn("part", part)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .select("id", "cell", "part", F.xxhash64("cell", F.least("part", "other"), F.greatest("part", "other")).alias("unit"))
+             .join(distinct, "id"))
+    tasks = max(16, meetings // rows_per_task)
     found = materialize(units.select("id", "copies", "vector", "cell", "part", "unit")
                         .groupBy(F.pmod("unit", F.lit(tasks)).alias("task"))
                         .applyInPandas(_compare(hashing, cosine), "id long, links long, other long"), "links")

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import combinations, product
 
 import numpy as np
@@ -28,6 +29,7 @@ from accesslens.llm.unions import merge_groups
 from accesslens.sources.materialize import materialize
 
 
+@cache
 def _shortest_vectors() -> np.ndarray:
     """The 240 shortest non-zero points of E8: two entries +-1, or all entries +-1/2 with an even number of minus signs."""
     out = []
@@ -67,22 +69,32 @@ class LatticeHash:
     scale: float = 0.7
     seed: int = 5
 
+    @cache
+    def _table(self, t: int, size: int) -> tuple[np.ndarray, np.ndarray, int, np.ndarray]:
+        """Table ``t`` for vectors of this size: projection, factor of each coordinate, first number, and what each move adds."""
+        random = np.random.default_rng([self.seed, t, size])
+        project = random.normal(size=(size, 8 * self.groups)) * self.scale
+        salt = random.integers(1, 1 << 62, size=8 * self.groups) | 1
+        moves = np.rint(2 * _shortest_vectors()).astype(np.int64)
+        return project, salt, random.integers(1 << 62), np.einsum("me,ge->gm", moves, salt.reshape(self.groups, 8)).ravel()
+
     def cells(self, unit: np.ndarray) -> np.ndarray:
         """(rows, tables, 1 + probes) cell numbers of unit vectors, the home cell first. Tables share no numbers."""
         moves = _shortest_vectors()
         out = np.empty((len(unit), self.tables, 1 + self.probes), np.int64)
         for t in range(self.tables):
-            random = np.random.default_rng([self.seed, t, unit.shape[1]])
-            project = random.normal(size=(unit.shape[1], 8 * self.groups)) * self.scale
-            salt = random.integers(1, 1 << 62, size=8 * self.groups) | 1
+            project, salt, first, moved = self._table(t, unit.shape[1])
             x = (unit @ project).reshape(-1, 8)
             point = nearest_e8(x)
             # Moving to the neighbour m brings the point nearer by 2 m.(x - point) - |m|^2, with |m|^2 = 2.
             gain = ((x - point) @ moves.T).reshape(len(unit), -1)
-            best = np.argpartition(-gain, self.probes, axis=1)[:, :self.probes]
+            # A few passes for the largest gain are several times faster than a partial sort.
+            best, rows = np.empty((len(unit), self.probes), np.int64), np.arange(len(unit))
+            for probe in range(self.probes):
+                best[:, probe] = gain.argmax(axis=1)
+                gain[rows, best[:, probe]] = -np.inf
             doubled = np.rint(2 * point).astype(np.int64).reshape(len(unit), -1)
-            home = (doubled * salt).sum(axis=1) + random.integers(1 << 62)
-            moved = np.einsum("me,ge->gm", np.rint(2 * moves).astype(np.int64), salt.reshape(self.groups, 8)).ravel()
+            home = (doubled * salt).sum(axis=1) + first
             out[:, t, 0] = home
             out[:, t, 1:] = home[:, None] + moved[best]
         return out
@@ -123,51 +135,59 @@ def _cells(hashing: LatticeHash):
     return cells
 
 
-def _first_meetings(cells: np.ndarray, a: np.ndarray, b: np.ndarray, here: int, at_once: int = 20_000) -> np.ndarray:
+def _first_meetings(cells: np.ndarray, a: np.ndarray, b: np.ndarray, here: np.ndarray, at_once: int = 20_000) -> np.ndarray:
     """Which pairs (a, b) have ``here`` as the smallest cell number they share."""
     out = np.empty(len(a), bool)
     for i in range(0, len(a), at_once):
         x, y = cells[a[i:i + at_once]], cells[b[i:i + at_once]]
         shared = (x[:, :, :, None] == y[:, :, None, :]).any(axis=3)
-        out[i:i + at_once] = np.where(shared, x, np.iinfo(np.int64).max).min(axis=(1, 2)) == here
+        out[i:i + at_once] = np.where(shared, x, np.iinfo(np.int64).max).min(axis=(1, 2)) == here[i:i + at_once]
     return out
 
 
-def _compare(hashing: LatticeHash, cosine: float, block: int = 512):
+def _compare(hashing: LatticeHash, cosine: float, block: int = 512, pairs_held: int = 200_000):
     """Per task: the links each vector first meets in these cells, and a link to its group in each cell."""
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        told: list[tuple[np.ndarray, ...]] = [(np.empty(0, np.int64),) * 3]
-        for _, same in rows.groupby(rows["vector"].map(len)):
-            told += _links_of_units(same)
-        return pd.DataFrame(dict(zip(("id", "links", "other"), map(np.concatenate, zip(*told)))))
+        told = [_links(same) for _, same in rows.groupby(rows["vector"].map(len))]
+        return pd.concat(told) if told else pd.DataFrame({"id": [], "links": [], "other": []}, dtype=np.int64)
 
-    def _links_of_units(rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, ...]]:
+    def _links(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["unit", "id"], ignore_index=True)
         starts = np.flatnonzero(rows["unit"].ne(rows["unit"].shift()))
         ids, copies, part, cell = (rows[c].to_numpy() for c in ("id", "copies", "part", "cell"))
         unit = unit_rows(rows["vector"])
+        group, links, held = np.arange(len(rows)), np.zeros(len(rows), np.int64), []
+        waiting = 0
+
+        def count() -> None:
+            # The cells of many linked vectors are found at once, since most cells link only a few.
+            a, b = map(np.concatenate, zip(*held))
+            held.clear()
+            _, first_row, place = np.unique(ids[np.concatenate([a, b])], return_index=True, return_inverse=True)
+            cells = hashing.cells(unit[np.concatenate([a, b])[first_row]])
+            first = _first_meetings(cells, place[:len(a)], place[len(a):], cell[a])
+            np.add.at(links, a[first], copies[b[first]])
+            np.add.at(links, b[first], copies[a[first]])
+
         for start, past in zip(starts, [*starts[1:], len(rows)]):
-            if past - start < 2:
-                continue
-            x = unit[start:past]
-            n, of = copies[start:past], part[start:past]
-            across = of[:, None] != of if of.min() != of.max() else None
-            group, links = np.arange(past - start), np.zeros(past - start, np.int64)
-            for i in range(0, past - start, block):
-                near = np.triu(x[i:i + block] @ x[i:].T >= cosine, 1)
-                if across is not None:
-                    near &= across[i:i + block, i:]
+            of = part[start:past]
+            split = of.min() != of.max()
+            for i in range(start, past - 1, block):
+                near = np.triu(unit[i:min(i + block, past)] @ unit[i:past].T >= cosine, 1)
+                if split:
+                    near &= part[i:min(i + block, past), None] != part[i:past]
                 a, b = np.nonzero(near)
-                if not len(a):
-                    continue
-                a, b = a + i, b + i
-                group = merge_groups(group, a, b)
-                met, place = np.unique(np.concatenate([a, b]), return_inverse=True)
-                first = _first_meetings(hashing.cells(x[met]), place[:len(a)], place[len(a):], cell[start])
-                links += np.bincount(a[first], n[b[first]], len(x)).astype(np.int64)
-                links += np.bincount(b[first], n[a[first]], len(x)).astype(np.int64)
-            some = (links > 0) | (group != np.arange(len(x)))
-            yield ids[start:past][some], links[some], ids[start:past][group[some]]
+                if len(a):
+                    held.append((a + i, b + i))
+                    group[start:past] = merge_groups(group[start:past] - start, a + i - start, b + i - start) + start
+                    waiting += len(a)
+                    if waiting >= pairs_held:
+                        count()
+                        waiting = 0
+        if held:
+            count()
+        some = (links > 0) | (group != np.arange(len(rows)))
+        return pd.DataFrame({"id": ids[some], "links": links[some], "other": ids[group[some]]})
 
     return compare
 

@@ -46,5 +46,16 @@ def test_stored_dates_and_accounts(written):
         assert ids(written.where(L.of_account(account, 3))) == found
 
 
+def test_copies_are_dropped_in_the_one_shuffle_that_lays_events_out(spark, monkeypatch):
+    monkeypatch.setattr(L, "EVENTS_PER_TASK", 1)
+    twice = logs(spark, ROWS + ROWS[::-1])
+    distinct, groups = L.lay_out_distinct(twice)
+    assert groups == 1 and sorted(map(str, distinct.select(*ACCESS_LOGS.fieldNames()).collect())) == sorted(map(str, logs(spark, ROWS).collect()))
+    steps = distinct._jdf.queryExecution().executedPlan().toString().split("Exchange rangepartitioning(")
+    assert len(steps) == 2 and "Exchange" not in steps[0]
+    assert "Aggregate" in steps[0] and "Aggregate" not in steps[1]
+    assert int(steps[1].split(", REPARTITION")[0].rsplit(" ", 1)[1].rstrip(")")) == 2 * len(ROWS) + 1
+
+
 def test_groups_follow_the_number_of_events():
     assert L.account_groups(0) == L.account_groups(10_000) == 1 < L.account_groups(10**9) < L.account_groups(10**10)

@@ -3,6 +3,7 @@
 import re
 
 from accesslens import jobs
+from accesslens.plans import pipeline as P
 
 
 def plan(df):
@@ -43,3 +44,9 @@ def test_trend_slice_and_trail_read_only_their_folders(spark, sf0001):
     for name, column in [("daily_trend", "date_month"), ("slice_access_logs", "time_month"), ("audit_trail", "account_group")]:
         filters = re.findall(r"PartitionFilters: \[(.*?)\], PushedFilters", plan(getattr(jobs, name)(spark, sf0001)))
         assert any(column in f for f in filters), name
+
+
+def test_enriched_log_is_written_without_another_shuffle_or_sort(spark, sf0001):
+    t = jobs._tables(spark, sf0001)
+    text = plan(P.score_pipeline(t.employees, t.access_logs)["access_logs_enriched"])
+    assert "Sort" not in text and "Exchange hashpartitioning" not in text and "rangepartitioning" not in text

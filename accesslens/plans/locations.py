@@ -8,18 +8,25 @@ from pyspark.sql import functions as F
 from accesslens.config import DEFAULT_CONFIG, RiskConfig
 
 
-def merged_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
+# Merging takes about 600 bytes a span.
+_SPANS_PER_TASK = 500_000
+
+
+def merged_spans(spans: DataFrame, keys: list[str], most: int) -> DataFrame:
     """The union of the half-open spans (begins, ends) of each key, as separate spans that don't touch.
 
     Spans are merged within a day first. What is left for a key after that
     depends on the time it covers, not on its number of spans, so a busy key is
-    no burden for the task that merges across days.
+    no burden for the task that merges across days. There are at most ``most``
+    spans; the number of tasks follows it, which bounds the memory of each.
     """
+    tasks = max(most // _SPANS_PER_TASK, spans.sparkSession.sparkContext.defaultParallelism)
+
     def merge(df: DataFrame, by: list) -> DataFrame:
         before = Window.partitionBy(*by).orderBy("begins", "ends").rowsBetween(Window.unboundedPreceding, -1)
         upto = Window.partitionBy(*by).orderBy("begins", "ends")
         apart = F.when(F.col("begins") <= F.max("ends").over(before), 0).otherwise(1)
-        return (df.withColumn("_apart", apart).withColumn("_group", F.sum("_apart").over(upto))
+        return (df.repartition(tasks, *by).withColumn("_apart", apart).withColumn("_group", F.sum("_apart").over(upto))
                 .groupBy(*by, "_group").agg(F.min("begins").alias("begins"), F.max("ends").alias("ends")).drop("_group"))
 
     by_day = merge(spans.select(*keys, "begins", "ends", F.to_date("begins").alias("_day")), [*keys, "_day"])
@@ -53,7 +60,7 @@ def concurrent_locations(events: DataFrame, cfg: RiskConfig = DEFAULT_CONFIG) ->
                          & ~F.coalesce("access_failed", F.lit(False)))
             .select("employee_id", F.lower(F.trim("location")).alias("location"), F.col("timestamp").alias("begins"),
                     (F.col("timestamp") + F.make_dt_interval(mins=minutes)).alias("ends")))
-    stays = merged_spans(runs, ["employee_id", "location"])
+    stays = merged_spans(runs, ["employee_id", "location"], events.count())
     changes = (stays.select("employee_id", F.explode(F.array(
         F.struct(F.col("begins").alias("at"), F.lit(1).alias("change")), F.struct(F.col("ends").alias("at"), F.lit(-1).alias("change")))).alias("c"))
         .groupBy("employee_id", "c.at").agg(F.sum("c.change").alias("change")))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from accesslens.sources.materialize import materialize
 
+# A task holds the values its events use, at most four an event.
+_EVENTS_PER_TASK = 500_000
 DIMENSIONS = ("resource_type", "action", "location", "hour")
 
 
@@ -14,10 +16,14 @@ def value_counts(events: DataFrame, roster: DataFrame) -> DataFrame:
     """(role, employee_id, dimension, value, n): how often each employee used each value.
 
     Events of accounts off the roster or without a role drop out. Counting
-    comes before the join, so a busy account is a few rows by then.
+    comes before the join, so a busy account is a few rows by then. An account's
+    events of one hour of the day are brought together first, a bounded number
+    to a task, since few values repeat among events as they are stored.
     """
+    tasks = max(events.count() // _EVENTS_PER_TASK, events.sparkSession.sparkContext.defaultParallelism)
+    used = events.where(F.col("employee_id").isNotNull()).select("employee_id", *DIMENSIONS).repartition(tasks, "employee_id", "hour")
     seen = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in DIMENSIONS]))
-    counts = (events.where(F.col("employee_id").isNotNull()).select("employee_id", seen.alias("s"))
+    counts = (used.select("employee_id", seen.alias("s"))
               .groupBy("employee_id", "s.dimension", "s.value").agg(F.count(F.lit(1)).alias("n")))
     return counts.join(roster.where(F.col("role").isNotNull()).select("employee_id", "role"), "employee_id")
 

@@ -126,3 +126,15 @@ def test_baselines(spark, odd, events):
         whole = sum(n * bits[k] for k, n in seen.items() if k[0] == role) / total[role]
         assert row["role"] == role and row["events"] == len(mine)
         assert [*row[3:]] == pytest.approx([*each, sum(each), whole])
+
+
+def test_tasks_follow_the_number_of_events(spark, odd, events, monkeypatch):
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    n, people = events.count(), jobs._tables(spark, odd).roster()
+    monkeypatch.setattr(locations, "_SPANS_PER_TASK", 10)
+    text = plan(locations.concurrent_locations(events))
+    assert text.count(f", {n // 10}), REPARTITION_BY_NUM") >= 2
+    monkeypatch.setattr(baselines, "_EVENTS_PER_TASK", 10)
+    assert f", {n // 10}), REPARTITION_BY_NUM" in plan(baselines.value_counts(events, people))

@@ -46,6 +46,11 @@ def test_trend_slice_and_trail_read_only_their_folders(spark, sf0001):
         assert any(column in f for f in filters), name
 
 
+def test_copies_are_looked_for_after_the_shuffle_alone(spark, sf0001):
+    above, below = plan(jobs.score_events(spark, sf0001)).split("Exchange ")
+    assert "Aggregate" in above and "Aggregate" not in below
+
+
 def test_enriched_log_is_written_without_another_shuffle_or_sort(spark, sf0001):
     t = jobs._tables(spark, sf0001)
     text = plan(P.score_pipeline(t.employees, t.access_logs)["access_logs_enriched"])

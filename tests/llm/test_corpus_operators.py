@@ -312,6 +312,28 @@ def test_language_model_counts_word_pairs_of_all_parts(buckets):
         assert got.tolist() == [pairs[names[a], names[b]] for a, b in zip(part.last, part.word)]
 
 
+@pytest.mark.parametrize("buckets", [1, 300])
+def test_language_model_counts_what_follows_two_words_in_all_parts(buckets):
+    """Each text is in a part of its own, so nothing is known about two words but from other parts."""
+    r = random.Random(6)
+    words = [f"w{i}" for i in range(600)]
+    texts = [" ".join(r.choices(words, [1 / (i + 1) ** 2 for i in range(600)], k=80)) for _ in range(30)]
+    counts = Counter(w for t in texts for w in t.split())
+    paths = SimpleNamespace(value=language_model.WordPaths.build([w.encode() for w in counts], list(counts.values()), 0, 30, 0))
+    triples = Counter(p for t in texts[1:] for p in zip(["", "", *t.split()], ["", *t.split()], [*t.split(), ""]))
+    tables = [pa.table({"text": [t], "trained": [k > 0], "part": [k]}) for k, t in enumerate(texts)]
+    asked = pa.concat_tables([language_model._ask(paths, buckets)(t) for t in tables])
+    found = pa.concat_tables([language_model._answer(asked.filter(pc.equal(asked["bucket"], b))) for b in set(asked["bucket"].to_pylist())])
+    part = language_model.Part(paths.value, pa.array(texts[:1]))
+    steps = part.shared_steps(buckets, np.zeros(len(part.word), bool))
+    follow = language_model._all_counts(steps, found.filter(pc.equal(found["part"], 0)))
+    names = [w.decode() for w in part.words]
+    got = follow[np.where(part.common_pair & (part.length > 8), steps.where[4], steps.where[3]), -1]
+    expected = [triples[names[a], names[b], names[c]] for a, b, c in zip(part.before, part.last, part.word)]
+    long_paths = part.common_pair & (part.length > 8)
+    assert got.tolist() == expected and sum(expected) > 0 and (buckets == 1 or long_paths.any())
+
+
 def test_language_model_tokens():
     texts = [None, "", " ", "  a  B\x0b\x0cC ", "É x Éa b\x1cc\x85d\x00", "x", "\n\nq", "a\tb  "]
     tokens, sizes = language_model.tokens_of(pa.array(texts, pa.string()))

@@ -30,17 +30,18 @@ def access_sessions(events: DataFrame) -> DataFrame:
     durations count as 0. Events without an account are left out.
     """
     minutes = F.greatest(F.coalesce("session_duration_min", F.lit(0)), F.lit(0))
+    # Every event is shuffled as it is here, so its size stays a double until it is summed.
     spans = events.where(F.col("employee_id").isNotNull()).select(
-        "employee_id", F.to_date("timestamp").alias("day"), F.hour("timestamp").alias("hour_of_day"),
+        "employee_id", (F.unix_date(F.to_date("timestamp")) * 24 + F.hour("timestamp")).alias("hour"),
         F.col("timestamp").alias("session_start"), (F.col("timestamp") + F.make_dt_interval(mins=minutes)).alias("session_end"),
-        "access_failed", "location", "resource_type", F.col("download_size_mb").cast("decimal(28,10)").alias("mb"), "rule_score")
-    within_hours = (_chained(spans, "employee_id", "day", "hour_of_day")
-                    .groupBy("employee_id", "day", "hour_of_day", "chain").agg(
+        "access_failed", "location", "resource_type", "download_size_mb", "rule_score")
+    within_hours = (_chained(spans, "employee_id", "hour")
+                    .groupBy("employee_id", "hour", "chain").agg(
                         F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
                         F.count(F.lit(1)).alias("events"), count_where(F.col("access_failed")).alias("failed_attempts"),
                         F.array_sort(F.collect_set("location")).alias("locations"),
                         F.array_sort(F.collect_set("resource_type")).alias("resources"),
-                        F.sum("mb").alias("mb"), F.max("rule_score").alias("max_rule_score")).drop("chain"))
+                        F.sum(F.col("download_size_mb").cast("decimal(28,10)")).alias("mb"), F.max("rule_score").alias("max_rule_score")).drop("chain"))
 
     def distinct(values: str) -> F.Column:
         return F.size(F.array_distinct(F.flatten(F.collect_set(values)))).cast("bigint")

@@ -44,3 +44,9 @@ def test_touching_events_share_a_session(spark):
     got = access_sessions(score_events(logs(spark, [at(1430, 20), at(1450, 0), at(1451, 5)]))).orderBy("session_start").collect()
     assert [x["events"] for x in got] == [2, 1]
     assert access_sessions(score_events(logs(spark, []))).count() == 0
+
+
+def test_sizes_are_widened_after_the_shuffle(spark):
+    plan = access_sessions(score_events(logs(spark, [dict(log_id="1", timestamp=DAY)])))._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.rsplit("Exchange ", 1)
+    assert "decimal(28,10)" in above and "decimal(28,10)" not in below

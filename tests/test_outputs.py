@@ -45,6 +45,14 @@ def test_rerun_replaces_tables(spark, run):
     assert loaded["access_logs_enriched"].count() == tables["access_logs_enriched"].count()
 
 
+def test_a_table_in_pieces_is_written_whole_and_replaced_by_a_rerun(spark):
+    folder = tempfile.mkdtemp(prefix="accesslens-out-pieces-")
+    pieces = [spark.range(0, 5), spark.range(5, 5), spark.range(5, 8)]
+    for _ in range(2):
+        assert outputs.write_outputs({"numbers": pieces}, folder).collect() == [("numbers", 8)]
+        assert sorted(r.id for r in spark.read.parquet(f"{folder}/numbers").collect()) == list(range(8))
+
+
 def test_declared_schema_is_applied(spark, sf0001):
     logs = read_access_logs(spark, f"{sf0001}/access_logs.parquet")
     emps = read_employees(spark, f"{sf0001}/employees.parquet")

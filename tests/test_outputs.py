@@ -4,6 +4,7 @@ import tempfile
 
 import pytest
 
+from accesslens.config import RiskConfig
 from accesslens.plans import pipeline as P
 from accesslens.sources import outputs
 from accesslens.sources.readers import AccessTables, read_access_logs, read_employees
@@ -45,6 +46,22 @@ def test_rerun_replaces_tables(spark, run):
     assert loaded["access_logs_enriched"].count() == tables["access_logs_enriched"].count()
 
 
+def test_many_accounts_are_joined_by_group_without_shuffling_the_log(spark, sf0001):
+    t = AccessTables.from_folder(spark, sf0001)
+    cfg = RiskConfig(max_broadcast_rows=20)
+    run = P.run_scoring(t.employees, t.access_logs, cfg, materialize_events=True)
+    assert run.accounts.count() > 20 and run.account_groups > 1
+    tables = P.output_tables(run, cfg)
+    for piece in tables["access_logs_enriched"]:
+        plan = piece._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    folder = tempfile.mkdtemp(prefix="accesslens-out-groups-")
+    counts = {r["table_name"]: r["row_count"] for r in outputs.write_outputs(tables, folder).collect()}
+    written = outputs.load_outputs(spark, folder, register=False)["access_logs_enriched"]
+    assert counts["access_logs_enriched"] == written.count() == run.scored.count()
+    assert sorted(map(str, written.collect())) == sorted(map(str, P.enrich_logs(run.scored, run.accounts).collect()))
+
+
 def test_a_table_in_pieces_is_written_whole_and_replaced_by_a_rerun(spark):
     folder = tempfile.mkdtemp(prefix="accesslens-out-pieces-")
     pieces = [spark.range(0, 5), spark.range(5, 5), spark.range(5, 8)]

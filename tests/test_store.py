@@ -7,6 +7,7 @@ import tempfile
 import pytest
 
 from accesslens import jobs
+from accesslens.config import RiskConfig
 from accesslens.plans import pipeline as P
 from accesslens.plans import store
 from accesslens.plans.store import input_fingerprint, stored_run
@@ -71,3 +72,16 @@ def test_stopped_run_leaves_the_published_one(spark, sf0001, monkeypatch):
     with pytest.raises(ZeroDivisionError):
         store.publish_run(run, os.path.dirname(first.folder))
     assert store.published_run(spark, os.path.dirname(first.folder)) == first.folder
+
+
+def test_run_with_more_accounts_than_are_broadcast_holds_the_same_events(spark, sf0001):
+    t = AccessTables.from_folder(spark, _copy_inputs(sf0001))
+    base = tempfile.mkdtemp(prefix="accesslens-store-")
+    few, many = stored_run(t, base), stored_run(t, base, RiskConfig(max_broadcast_rows=20))
+    assert few.account_groups == 1 < many.account_groups
+    # No account lies in two groups.
+    assert many.log.select("employee_id", "account_group").distinct().count() == many.accounts.count()
+    enriched = [sorted(map(str, run.outputs["access_logs_enriched"].collect())) for run in (few, many)]
+    assert enriched[0] == enriched[1]
+    account = many.accounts.first()["employee_id"]
+    assert sorted(map(str, many.scored_of(account).collect())) == sorted(map(str, few.scored_of(account).collect()))

@@ -334,6 +334,20 @@ def test_language_model_counts_what_follows_two_words_in_all_parts(buckets):
     assert got.tolist() == expected and sum(expected) > 0 and (buckets == 1 or long_paths.any())
 
 
+def test_language_model_sends_large_counts_in_few_bytes():
+    """Hundreds of words leave each path at several bits; parts need no more than a few bytes for all of them."""
+    n = 4000
+    steps = np.unique(np.random.default_rng(7).integers(0, 1 << 28, n, np.uint64))
+    packed = *language_model._pack_steps(steps), *language_model._pack(np.full(len(steps), 120))
+    asked = pa.table({"part": [0, 1], "bucket": [0, 0]} | {c: pa.array([v, v], pa.binary()) for c, v in zip(("keys", "paths", "small", "large"), packed)})
+    found = language_model._answer(asked)
+    assert sum(len(v) for c in found.column_names[2:] for v in found[c].to_pylist()) < 2 * 10 * n
+    own = language_model.Steps(steps, np.zeros(len(steps), np.uint8), np.full(len(steps), 120), None)
+    follow = language_model._all_counts(own, found.slice(0, 1))
+    assert (follow[:, -1] == 240).all()
+    assert follow == pytest.approx(2 * language_model.add_up(steps, own.counts).T, rel=0.2)
+
+
 def test_language_model_tokens():
     texts = [None, "", " ", "  a  B\x0b\x0cC ", "É x Éa b\x1cc\x85d\x00", "x", "\n\nq", "a\tb  "]
     tokens, sizes = language_model.tokens_of(pa.array(texts, pa.string()))
